@@ -39,7 +39,9 @@ def encoding_stages(numeric: Sequence[str], categorical: Sequence[str], output:
     return [
         StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True, handleInvalid="keep"),
+        # The indexer already maps unseen values to its extra last index; dropping the last
+        # slot encodes them as all zeros.
+        OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True),
         VectorAssembler(inputCols=list(numeric) + hot, outputCol=output, handleInvalid="error"),
     ]
 
