@@ -8,6 +8,7 @@ from wavelens.plans import sql_equivalents as sql
 
 CASES = [
     ("ingest_waves", population.harmonised, sql.INGEST_WAVES_SQL),
+    ("prepare_population", lambda s, d: population.prepare_population(s, d), sql.PREPARE_POPULATION_SQL),
     ("rows_per_wave", population.rows_per_wave, sql.ROWS_PER_WAVE_SQL),
     ("filter_funnel", population.filter_funnel, sql.FILTER_FUNNEL_SQL),
     ("funnel_by_wave", population.funnel_by_wave, sql.FUNNEL_BY_WAVE_SQL),

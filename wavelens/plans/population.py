@@ -87,3 +87,25 @@ def excluded_rows(spark: SparkSession, data_dir: str, out: str | None = None) ->
     out = out or job_path(spark, "excluded_rows", data_dir)
     write_parquet(pop.excluded_rows(validated(spark, data_dir), SPEC), out)
     return spark.read.parquet(out)
+
+
+def prepare_population(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Type, validate and filter the harmonised rows to the analytic population.
+
+    The validated rows are written once; the missingness, key-uniqueness and funnel reports are
+    computed from them before filtering, and the 2025 and 2026T1 populations are written as
+    separate datasets (each run overwrites).  Returns the population of every wave.
+    """
+    from wavelens.operators import quality
+
+    out = out or job_path(spark, "prepare_population", data_dir)
+    write_parquet(validated(spark, data_dir), f"{out}/validated")
+    rows = spark.read.parquet(f"{out}/validated")
+    audited = ("age", "tenure", "weekly_hours", "education", "job_category", "domain", "salary")
+    write_parquet(quality.missingness_report(rows, audited, SPEC.sentinel), f"{out}/missingness")
+    write_parquet(quality.uniqueness_report(rows, SPEC.key), f"{out}/uniqueness")
+    write_parquet(pop.filter_funnel(rows, SPEC), f"{out}/funnel")
+    kept = pop.filter_population(rows, SPEC)
+    write_parquet(kept.filter(F.col("wave_year") == TRAIN_YEAR), f"{out}/population_{TRAIN_YEAR}")
+    write_parquet(kept.filter(F.col("period") == HOLDOUT_PERIOD), f"{out}/population_{HOLDOUT_PERIOD}")
+    return kept

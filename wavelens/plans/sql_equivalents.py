@@ -119,6 +119,8 @@ def _with(body: str) -> str:
 
 INGEST_WAVES_SQL = _with(f"SELECT {_HARMONISED} FROM harmonised")
 
+PREPARE_POPULATION_SQL = _with(f"SELECT {_PREPARED} FROM population")
+
 ROWS_PER_WAVE_SQL = _with("SELECT period, count(*)::BIGINT AS n FROM harmonised GROUP BY period ORDER BY period")
 
 FILTER_FUNNEL_SQL = _with("""
