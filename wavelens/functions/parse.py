@@ -26,15 +26,18 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
-def parse_number(c: Column, source_type: T.DataType, target: str = "double") -> Column:
+def parse_number(c: Column, source_type: T.DataType, target: str = "double",
+                 stripped: bool = False) -> Column:
     """Read a raw value as a number of type ``target``; junk, NaN and blanks become NULL.
 
-    Integer targets keep the whole part of the value (1.0 gives 1).
+    Integer targets keep the whole part of the value (1.0 gives 1).  ``stripped`` says a text
+    value has already had its edge white space removed.
     """
     if isinstance(source_type, T.StringType):
-        text = strip_space(c)
+        text = c if stripped else strip_space(c)
+        # A decimal number with a huge exponent casts to infinity; that is not a usable value.
         value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-        value = _finite(value)
+        value = F.when(F.abs(value) != F.lit(float("inf")), value)
     elif isinstance(source_type, (T.FloatType, T.DoubleType)):
         value = _finite(c.cast("double"))
     elif isinstance(source_type, T.NumericType):
@@ -54,7 +57,7 @@ def is_present(c: Column) -> Column:
     return c.isNotNull() & (strip_space(c) != "")
 
 
-def normalize_code(c: Column, source_type: T.DataType) -> Column:
+def normalize_code(c: Column, source_type: T.DataType, stripped: bool = False) -> Column:
     """Turn a raw code into text: strip white space, drop one trailing '.0', NULL for blanks.
 
     ``3.0`` gives ``'3'``; ``'1.00'`` and ``'01'`` are kept as they are; ``'nan'``, ``'None'``,
@@ -66,7 +69,8 @@ def normalize_code(c: Column, source_type: T.DataType) -> Column:
         text = c
     else:
         text = c.cast("string")
-    text = F.regexp_replace(strip_space(text), r"\.0$", "")
+    text = F.regexp_replace(text if stripped and isinstance(source_type, T.StringType)
+                            else strip_space(text), r"\.0$", "")
     return F.when(~text.isin(*MISSING_CODE_TOKENS), text)
 
 

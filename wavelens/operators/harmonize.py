@@ -13,8 +13,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wavelens.functions.parse import clean_text, normalize_code, parse_number
+from wavelens.functions.parse import clean_text, normalize_code, parse_number, strip_space
 from wavelens.spec import SurveySpec
 
 
@@ -57,21 +58,30 @@ def harmonise_source(df: DataFrame, spec: SurveySpec, source: str = "source",
     Numbers are parsed (junk, NaN and blanks become NULL) and cast to their final type; codes are
     normalised to text.  ``extra`` lists (raw name, output name) pairs of further columns carried
     as trimmed text, such as a municipality code.
+
+    Text columns are stripped of white space in a first projection so the parse in the second
+    evaluates each regular expression once per value (Catalyst does not inline non-trivial
+    expressions into several uses).
     """
     extra_raw = tuple(raw for raw, _ in extra)
     actual = resolve_columns(df, spec.required_raw + ("source_file",) + extra_raw, source)
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
+    stage = []
     for raw, name in spec.renames:
         c, dt = F.col(actual[raw]), types[actual[raw]]
+        stage.append((strip_space(c) if isinstance(dt, T.StringType) else c).alias(name))
+    stage.append(F.col(actual["source_file"]).cast("string").alias("source_file"))
+    for raw, name in extra:
+        stage.append(clean_text(F.col(actual[raw]), types[actual[raw]]).alias(name))
+    stripped = df.select(*stage)
+    cols = []
+    for raw, name in spec.renames:
+        c, dt = F.col(name), types[actual[raw]]
         if name in spec.code_columns:
-            cols.append(normalize_code(c, dt).alias(name))
+            cols.append(normalize_code(c, dt, stripped=True).alias(name))
         else:
-            cols.append(parse_number(c, dt, spec.type_of(name)).alias(name))
-    cols.append(F.col(actual["source_file"]).cast("string").alias("source_file"))
-    for raw, name in extra:
-        cols.append(clean_text(F.col(actual[raw]), types[actual[raw]]).alias(name))
-    return df.select(*cols)
+            cols.append(parse_number(c, dt, spec.type_of(name), stripped=True).alias(name))
+    return stripped.select(*cols, "source_file", *[name for _, name in extra])
 
 
 def union_waves(frames: Sequence[DataFrame]) -> DataFrame:

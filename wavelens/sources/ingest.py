@@ -1,8 +1,10 @@
 """Ingestion: every accepted raw wave into one typed table of person rows with provenance.
 
-The raw rows of all sources are harmonised, joined to the accepted deliveries of the log (a
-broadcast join when the log is proven small, so a file holding a third of all rows causes no
-skew) and written partitioned by period.  Rows of files labelled with an unknown wave are
+The raw rows of all sources are harmonised, joined to the accepted deliveries of the log and
+written partitioned by period.  The log side is one row per delivered file; the planner
+broadcasts it when its statistics are under ``spark.sql.autoBroadcastJoinThreshold`` (so a file
+holding a third of all rows causes no skew) and otherwise plans a shuffle join whose skewed
+partitions adaptive execution splits.  Rows of files labelled with an unknown wave are
 quarantined rather than dropped.
 """
 
@@ -14,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavelens.operators.harmonize import harmonise_source, tag_provenance, union_waves
-from wavelens.session import broadcast_if_small
 from wavelens.sources.manifest import files_with_status
 from wavelens.sources.tables import SurveyTables, write_parquet
 from wavelens.spec import LABOUR_SURVEY, SurveySpec
@@ -29,16 +30,15 @@ def harmonised_rows(tables: SurveyTables, spec: SurveySpec = LABOUR_SURVEY,
 def ingest_waves(tables: SurveyTables, spec: SurveySpec = LABOUR_SURVEY,
                  extra: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Harmonised person rows of every accepted delivery; repeated rows stay."""
-    accepted = broadcast_if_small(files_with_status(tables.files, tables.registry, "accepted"))
+    accepted = files_with_status(tables.files, tables.registry, "accepted")
     rows = tag_provenance(harmonised_rows(tables, spec, extra), accepted, tables.registry)
     return rows.select(*spec.harmonised_columns, *[name for _, name in extra])
 
 
 def quarantined_rows(tables: SurveyTables, spec: SurveySpec = LABOUR_SURVEY) -> DataFrame:
     """Rows of survey-format files labelled with a wave the registry does not know."""
-    unknown = broadcast_if_small(
-        files_with_status(tables.files, tables.registry, "unknown_period")
-        .select(F.col("file_name").alias("source_file"), "period"))
+    unknown = (files_with_status(tables.files, tables.registry, "unknown_period")
+               .select(F.col("file_name").alias("source_file"), "period"))
     return harmonised_rows(tables, spec).join(unknown, "source_file").select(
         *[c for c in spec.harmonised_columns if c not in ("wave_year", "wave_quarter")])
 
