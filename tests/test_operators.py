@@ -192,3 +192,11 @@ def test_tail_bias_threshold_is_exact(spark):
     df = spark.createDataFrame([(float(v), float(v) - 1) for v in range(1, 21)], "salary double, prediction double")
     r = diagnostics.tail_bias(diagnostics.add_residuals(df)).first()
     assert r["threshold"] == 19.0 and r["n_tail"] == 2 and r["mean_residual"] == 1.0
+
+
+def test_sketched_households_within_two_percent(spark, sf001):
+    from wavelens.plans import quality as jobs
+    exact = {r["period"]: r["households"] for r in jobs.exact_distinct_households(spark, sf001).collect()}
+    approx = {r["period"]: r["households"] for r in jobs.approx_distinct_households(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(abs(approx[p] - exact[p]) <= 0.02 * exact[p] for p in exact)

@@ -23,6 +23,7 @@ CASES = [
     ("duplicate_keys", quality.duplicate_keys, sql.DUPLICATE_KEYS_SQL),
     ("duplicate_rows", quality.duplicate_rows, sql.DUPLICATE_ROWS_SQL),
     ("panel_overlap", quality.panel_overlap, sql.PANEL_OVERLAP_SQL),
+    ("exact_distinct_households", quality.exact_distinct_households, sql.EXACT_DISTINCT_HOUSEHOLDS_SQL),
     ("wage_median_by_wave", describe.wage_median_by_wave, sql.WAGE_MEDIAN_BY_WAVE_SQL),
     ("median_change_by_wave", describe.median_change_by_wave, sql.MEDIAN_CHANGE_BY_WAVE_SQL),
     ("wage_median_by_municipality", describe.wage_median_by_municipality, sql.WAGE_MEDIAN_BY_MUNICIPALITY_SQL),

@@ -232,6 +232,10 @@ SELECT p.period_from, p.period_to,
      AND x.person_id = y.person_id WHERE x.period = p.period_from AND y.period = p.period_to)::BIGINT AS n_both
 FROM pairs p ORDER BY period_from""")
 
+EXACT_DISTINCT_HOUSEHOLDS_SQL = _with("""
+SELECT period, count(DISTINCT household_id)::BIGINT AS households FROM harmonised
+WHERE household_id IS NOT NULL GROUP BY period ORDER BY period""")
+
 WAGE_MEDIAN_BY_WAVE_SQL = _with("""
 SELECT period, count(*)::BIGINT AS n, quantile_disc(salary, 0.5)::DOUBLE AS median
 FROM population GROUP BY period ORDER BY period""")
