@@ -48,11 +48,14 @@ def filter_funnel(df: DataFrame, spec: SurveySpec = LABOUR_SURVEY,
     add up to n_initial.
     """
     rules = spec.rules
-    failed = first_failed_step(rules)
+    # The first failed step is projected once and then counted per step, so the rule
+    # predicates are evaluated (and optimised) once per row rather than once per aggregate.
+    steps = df.select(*by, first_failed_step(rules).alias("_failed"))
+    failed = F.col("_failed")
     aggs = [F.count(F.lit(1)).alias("n_initial")]
     for step in range(1, len(rules) + 1):
         aggs.append(F.count_if(failed == step).alias(f"x{step}"))
-    counts = df.groupBy(*by).agg(*aggs)
+    counts = steps.groupBy(*by).agg(*aggs)
     remaining = F.col("n_initial")
     steps = []
     for step, rule in enumerate(rules, start=1):

@@ -23,6 +23,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session's parallelism over all task slots.
+
+    A raw table stored as one large row group is read by a single task, which would then parse
+    every value alone.  Wide inputs (the normal case on a cluster) are returned untouched, so no
+    shuffle is added there.  The check inspects the physical plan only; it runs no job.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                   dynamic: bool = False) -> None:
     """Write ``df`` as Parquet, overwriting (only the written partitions when ``dynamic``)."""
@@ -46,7 +57,7 @@ class SurveyTables:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, with_labels: bool = False) -> SurveyTables:
         return cls(
-            sources={name: read_table(spark, data_dir, name) for name in RAW_SOURCES},
+            sources={name: spread_narrow_scan(read_table(spark, data_dir, name)) for name in RAW_SOURCES},
             files=read_table(spark, data_dir, "wave_files"),
             registry=read_table(spark, data_dir, "wave_registry"),
             labels=read_table(spark, data_dir, "code_labels") if with_labels else None,
