@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wavelens.operators import stats
 from wavelens.session import job_path
 from wavelens.plans.population import (
-    HOLDOUT_PERIOD, MUNICIPALITY, TRAIN_YEAR, population, tables, train_population)
+    HOLDOUT_PERIOD, MUNICIPALITY, TRAIN_YEAR, population, tables, train_population, written)
 
 NUMERIC = ("salary", "age", "tenure", "weekly_hours")
 CATEGORIES = ("education", "job_category", "domain")
@@ -113,17 +113,21 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary histogram over all 2025 rows, 50 equal-width bins."""
-    return stats.histogram(train_population(spark, data_dir), "salary", bins=50)
+    salaries = written(spark, train_population(spark, data_dir).select("salary"), "salary_histogram", data_dir, "salaries")
+    return stats.histogram(salaries, "salary", bins=50)
 
 
 def log_salary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary histogram with 50 bins of equal width in log10(salary)."""
-    return stats.histogram(train_population(spark, data_dir), "salary", bins=50, log=True)
+    salaries = written(spark, train_population(spark, data_dir).select("salary"), "log_salary_histogram",
+                       data_dir, "salaries")
+    return stats.histogram(salaries, "salary", bins=50, log=True)
 
 
 def salary_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of the 2025 salaries on a 200-point grid."""
-    return stats.density_curve(train_population(spark, data_dir), "salary", points=200)
+    salaries = written(spark, train_population(spark, data_dir).select("salary"), "salary_density", data_dir, "salaries")
+    return stats.density_curve(salaries, "salary", points=200)
 
 
 def describe_population(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

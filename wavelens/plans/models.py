@@ -56,7 +56,9 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of age, tenure and weekly hours over the 2025 population."""
-    z = features.standardize(train_population(spark, data_dir), SEGMENT_FEATURES)
+    rows = _written(spark, train_population(spark, data_dir).select(*KEY, *SEGMENT_FEATURES),
+                    "standardize_features", data_dir, "rows")
+    z = features.standardize(rows, SEGMENT_FEATURES)
     return z.select(*KEY, *[f"z_{c}" for c in SEGMENT_FEATURES])
 
 
@@ -89,7 +91,9 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of the 2025 population grouped by survey domain, in standardised space."""
-    z = features.standardize(train_population(spark, data_dir), SEGMENT_FEATURES)
+    rows = _written(spark, train_population(spark, data_dir).select("domain", *SEGMENT_FEATURES),
+                    "segment_silhouette", data_dir, "rows")
+    z = features.standardize(rows, SEGMENT_FEATURES)
     return segment.silhouette(z, _z(SEGMENT_FEATURES), "domain")
 
 
@@ -164,9 +168,9 @@ def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _keyed(_full_fit_predictions(spark, data_dir, regress.FOREST_GRID[1]))
 
 
-def _ridge_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    pred = _full_fit_predictions(spark, data_dir, regress.LINEAR_GRID[0])
-    return diagnostics.add_residuals(pred, LABEL)
+def _ridge_residuals(spark: SparkSession, data_dir: str, passes: int = 1) -> DataFrame:
+    pred = diagnostics.add_residuals(_full_fit_predictions(spark, data_dir, regress.LINEAR_GRID[0]), LABEL)
+    return _written(spark, pred, "ridge_residuals", data_dir, "predictions") if passes > 1 else pred
 
 
 def ridge_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +195,7 @@ def ridge_error_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tail_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ridge residual among 2026T1 earners at or above the 95th salary percentile."""
-    return diagnostics.tail_bias(_ridge_residuals(spark, data_dir), LABEL)
+    return diagnostics.tail_bias(_ridge_residuals(spark, data_dir, passes=2), LABEL)
 
 
 def residual_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,18 @@ def holdout_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return population(spark, data_dir).filter(F.col("period") == HOLDOUT_PERIOD)
 
 
+def written(spark: SparkSession, df: DataFrame, job: str, data_dir: str, name: str) -> DataFrame:
+    """Write ``df`` under the job's shared folder and read it back.
+
+    Used before operators that pass over their input more than once: later passes scan the
+    written columns instead of re-deriving them from the raw files, and a lost executor
+    recomputes from the written table.
+    """
+    path = f"{job_path(spark, job, data_dir)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def ingest_waves(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Harmonise every accepted raw wave file into one typed table with provenance.
 
