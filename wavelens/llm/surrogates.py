@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ CONSONANTS = {"latin": "bdklmnrstv", "cyrillic": "бдклмнрств"}
 
 NAME_WORD = r"\p{Lu}[\p{L}'’-]*\p{L}"
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,}",
     "secret": r"""(?i:token|secret|password|api[_-]?key)\s{0,3}[=:]\s{0,3}["'][^\s"']{8,200}["']""",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
@@ -44,6 +46,8 @@ def _any_entity() -> str:
 
 
 ANY_ENTITY = _any_entity()
+# Every entity has one of these, which most texts lack; a search for it is much cheaper.
+HINT = rf"[0-9@]|[=:]\s{{0,3}}[\"']|(?:{'|'.join(sum(TITLES.values(), ()))})\.? "
 
 
 def kind_of(entity: Column) -> Column:
@@ -57,6 +61,11 @@ def same_entity(entity: Column, kind: Column) -> Column:
     return F.when(kind.isin("phone", "card", "iban", "ssn"), compact).otherwise(F.lower(entity))
 
 
+def _bound(value: Column, make: Callable[[Column], Column]) -> Column:
+    """``make(value)`` with the value computed once, however often the result refers to it."""
+    return F.transform(F.array(value), make)[0]
+
+
 def _number(digest: Column, at: Column) -> Column:
     """A number from 0 to 255, drawn from the digest by a position."""
     return F.conv(F.substring(digest, 2 * (at % 64) + 1, F.lit(2)), 16, 10).cast("int")
@@ -68,17 +77,17 @@ def _reshaped(value: Column, digest: Column) -> Column:
     Draws go by the count of digits and letters before, so separators make no difference.  Letters
     of a hexadecimal number stay hexadecimal.
     """
-    letters = F.when(value.rlike("^[0-9a-fA-F]+$"), 6).otherwise(26)
-
     def drawn(at: Column) -> Column:
         c = F.substring(value, at, F.lit(1))
         before = F.length(F.regexp_replace(F.substring(value, F.lit(1), at), r"[^\p{L}\p{N}]", ""))
-        n = _number(digest, before)
-        return (F.when(c.rlike(r"\p{N}"), (n % 10).cast("string"))
-                .when(c.rlike(r"\p{Lu}"), F.char(65 + n % letters))
-                .when(c.rlike(r"\p{L}"), F.char(97 + n % letters)).otherwise(c))
+        letters = F.when(value.rlike("^[0-9a-fA-F]+$"), 6).otherwise(26)
+        return _bound(_number(digest, before), lambda n: (
+            F.when(c.rlike(r"\p{N}"), (n % 10).cast("string"))
+            .when(c.rlike(r"\p{Lu}"), F.char(65 + n % letters))
+            .when(c.rlike(r"\p{L}"), F.char(97 + n % letters)).otherwise(c)))
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), drawn), "")
+    return F.when(value == "", value).otherwise(
+        F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), drawn), ""))
 
 
 def _luhn_sum(digits: Column) -> Column:
@@ -89,14 +98,12 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(digits), F.lit(1))), F.lit(0), add)
 
 
-def _card(value: Column, digest: Column) -> Column:
-    """A card number whose check digit is right if the original's is."""
-    new = _reshaped(value, digest)
-    digits = F.regexp_replace(new, r"\D", "")
-    open_end = F.concat(F.expr("''"), digits.substr(F.lit(1), F.length(digits) - 1), F.lit("0"))
-    check = (10 - _luhn_sum(open_end) % 10) % 10
-    valid = _luhn_sum(F.regexp_replace(value, r"\D", "")) % 10 == 0
-    return F.when(valid, F.concat(new.substr(F.lit(1), F.length(new) - 1), check.cast("string"))).otherwise(new)
+def _checked(new: Column, old: Column) -> Column:
+    """A new card number, with a right check digit if the old one has that."""
+    most = new.substr(F.lit(1), F.length(new) - 1)
+    check = (10 - _luhn_sum(F.concat(F.regexp_replace(most, r"\D", ""), F.lit("0"))) % 10) % 10
+    valid = _luhn_sum(F.regexp_replace(old, r"\D", "")) % 10 == 0
+    return F.when(valid, F.concat(most, check.cast("string"))).otherwise(new)
 
 
 def _person(value: Column, key: Column) -> Column:
@@ -106,54 +113,57 @@ def _person(value: Column, key: Column) -> Column:
     """
     words = F.split(value, " ")
     gender = F.when(F.regexp_replace(words[0], r"\.", "").isin(*TITLES["f"]), F.lit("f")).otherwise(F.lit("m"))
-    cyrillic = value.rlike(r" \p{IsCyrillic}")
-
-    def by_script(make) -> Column:
-        return F.when(cyrillic, make("cyrillic")).otherwise(make("latin"))
+    script = F.when(value.rlike(r" \p{IsCyrillic}"), F.lit("cyrillic")).otherwise(F.lit("latin"))
+    names = F.create_map(*(F.lit(x) for (g, s), given in GIVEN_NAMES.items()
+                           for x in (g + s, " ".join(given))))
+    letters = F.create_map(*(F.lit(x) for s in VOWELS for x in (s, CONSONANTS[s] + VOWELS[s])))
 
     def renamed(word: Column, at: Column) -> Column:
-        digest = F.sha2(F.concat(key, F.lower(word)), 512)
+        def surname(digest: Column) -> Column:
+            def syllable(i: Column) -> Column:
+                return F.concat(
+                    F.substring(letters[script], 1 + _number(digest, 2 * i) % 10, F.lit(1)),
+                    F.substring(letters[script], 11 + _number(digest, 2 * i + 1) % 5, F.lit(1)))
 
-        def letter(letters: dict[str, str], i: int) -> Column:
-            return by_script(lambda s: F.substring(
-                F.lit(letters[s]), 1 + _number(digest, F.lit(i)) % len(letters[s]), F.lit(1)))
+            return F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), syllable), ""))
 
-        surname = F.initcap(F.concat(*(letter(x, 2 * i + j) for i in range(4)
-                                       for j, x in enumerate((CONSONANTS, VOWELS)))))
-        given = by_script(lambda s: F.when(gender == "f", _one_of(GIVEN_NAMES["f", s], digest))
-                          .otherwise(_one_of(GIVEN_NAMES["m", s], digest)))
-        return F.when(at == 0, word).when(at == F.size(words) - 1, surname).otherwise(given)
+        digest = F.sha2(F.concat(key, F.lower(word)), 512)
+        given = F.split(names[F.concat(gender, script)], " ")[_number(digest, F.lit(0)) % 8]
+        return (F.when(at == 0, word).when(at == F.size(words) - 1, _bound(digest, surname)).otherwise(given))
 
     return F.array_join(F.transform(words, renamed), " ")
 
 
-def _one_of(names: tuple[str, ...], digest: Column) -> Column:
-    return F.element_at(F.array(*map(F.lit, names)), 1 + _number(digest, F.lit(0)) % len(names))
-
-
-def surrogate(entity: Column, kind: Column, attempt: Column, secret: str) -> Column:
+def surrogate(entity: Column, kind: Column, same: Column, attempt: Column, secret: str) -> Column:
     """The replacement of an entity under a secret key; another ``attempt`` gives another one.
 
-    From the fourth attempt on, e-mail addresses grow by digits, as short ones have few alternatives.
+    Countries of phone numbers and accounts and top-level domains stay.  From the fourth attempt on,
+    e-mail addresses grow by digits, as short ones have few alternatives.
     """
     key = F.concat(F.lit(secret), F.lit("\0"), attempt.cast("string"), F.lit("\0"), kind, F.lit("\0"))
-    digest = F.sha2(F.concat(key, same_entity(entity, kind)), 512)
-    local = F.substring_index(entity, "@", 1)
-    more = F.when(attempt >= 3, F.concat(*(_number(digest, F.lit(50 + i)).cast("string") for i in range(4))))
-    quoted = F.regexp_extract(entity, r"""^[^"']*["'](.*)["']$""", 1)
-    country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .-])|^\+\d|^[A-Z]{2}", 0)
-    octets = F.concat_ws(".", (1 + _number(digest, F.lit(0)) % 223).cast("string"),
-                         *(_number(digest, F.lit(i)).cast("string") for i in (1, 2, 3)))
-    return (F.when(kind == "email", F.concat(_reshaped(local, digest), F.coalesce(more, F.lit("")),
-                                             F.lit("@example."), F.substring_index(entity, ".", -1)))
-            .when(kind == "secret", F.concat(F.regexp_extract(entity, r"""^[^"']*["']""", 0),
-                                             _reshaped(quoted, digest), entity.substr(F.length(entity), F.lit(1))))
-            .when(kind == "ip", octets)
-            .when(kind == "card", _card(entity, digest))
-            .when(kind == "person", _person(entity, key))
-            .when(kind.isin("phone", "iban"), F.concat(country, _reshaped(
-                entity.substr(F.length(country) + 1, F.length(entity)), digest)))
-            .otherwise(_reshaped(entity, digest)))
+    quote = r"""^[^"']*["']"""
+    head = (F.when(kind == "secret", F.regexp_extract(entity, quote, 0))
+            .when(kind.isin("phone", "iban"), F.regexp_extract(
+                entity, r"^\+\d{1,3}(?=[ .-])|^\+\d|^[A-Z]{2}", 0)).otherwise(F.lit("")))
+    tail = (F.when(kind == "secret", F.right(entity, F.lit(1)))
+            .when(kind == "email", F.regexp_extract(entity, "@.*$", 0)).otherwise(F.lit("")))
+
+    def made(x: Column) -> Column:
+        digest = x["digest"]
+        core = entity.substr(F.length(x["head"]) + 1, F.length(entity) - F.length(x["head"]) - F.length(x["tail"]))
+        more = F.when(attempt >= 3, F.translate(F.substring(digest, 101, 12), "abcdef", "012345")).otherwise("")
+        octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.when(
+            i == 0, 1 + _number(digest, i) % 223).otherwise(_number(digest, i)).cast("string"))
+        return (F.when(kind == "ip", F.array_join(octets, "."))
+                .when(kind == "person", _person(entity, key))
+                .otherwise(_bound(_reshaped(core, digest), lambda new: (
+                    F.when(kind == "card", _checked(new, entity))
+                    .when(kind == "email", F.concat(new, more, F.lit("@example."),
+                                                    F.substring_index(entity, ".", -1)))
+                    .otherwise(F.concat(x["head"], new, x["tail"]))))))
+
+    return _bound(F.struct(F.sha2(F.concat(key, same), 512).alias("digest"), head.alias("head"), tail.alias("tail")),
+                  made)
 
 
 def assign_attempts(entities: DataFrame, secret: str) -> DataFrame:
@@ -167,7 +177,7 @@ def assign_attempts(entities: DataFrame, secret: str) -> DataFrame:
     waiting, settled = real.withColumn("attempt", F.lit(0)), None
     while True:
         tried = waiting.withColumn("new", same_entity(
-            surrogate(F.col("entity"), F.col("kind"), F.col("attempt"), secret), F.col("kind")))
+            surrogate(F.col("entity"), F.col("kind"), F.col("same"), F.col("attempt"), secret), F.col("kind")))
         taken = real.select("kind", F.col("same").alias("new"), F.lit("").alias("first"))
         if settled is not None:
             taken = taken.unionByName(settled.select("kind", "new", F.lit("").alias("first")))
@@ -196,13 +206,13 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text",
     columns = docs.columns
     held = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.md5(text).alias("digest"))
     found = F.regexp_extract_all("text", F.lit(ANY_ENTITY), F.lit(0))
-    mentions = stored(held.select("digest", F.explode(F.array_distinct(found)).alias("entity")).distinct()
+    mentions = stored(held.where(F.col("text").rlike(HINT)).select("digest", F.explode(F.array_distinct(found)).alias("entity")).distinct()
                       .withColumn("kind", kind_of(F.col("entity")))
                       .withColumn("same", same_entity(F.col("entity"), F.col("kind"))))
     entities = mentions.select("kind", "same", "entity").distinct()
     attempts = assign_attempts(entities, secret)
     named = stored(entities.join(attempts, ["kind", "same"]).select(
-        "entity", surrogate(F.col("entity"), F.col("kind"), F.col("attempt"), secret).alias("new")))
+        "entity", surrogate(F.col("entity"), F.col("kind"), F.col("same"), F.col("attempt"), secret).alias("new")))
     per_text = (mentions.join(named, "entity").groupBy("digest")
                 .agg(F.map_from_entries(F.collect_list(F.struct("entity", "new"))).alias("names")))
     pieces = F.split("text", ANY_ENTITY, -1)

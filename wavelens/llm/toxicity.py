@@ -59,19 +59,16 @@ class ToxicityModel:
 
 
 def train(texts: DataFrame, text: str = "text", label: str = "toxic", features: int = 1000,
-          max_rows: int = 20_000, min_docs: int = 5) -> ToxicityModel:
+          min_docs: int = 5) -> ToxicityModel:
     """Fits the classifier on labelled texts (``label`` 0 or 1; rows with a null label are left out).
 
-    At most ``max_rows`` rows take part, chosen by a hash of the text so that the same rows give the
-    same model.  Per n-gram, the texts of each label that hold it are counted; the ratio of the
-    smoothed logs scales the n-gram's feature.  The ``features`` n-grams whose counts depart most
+    Per n-gram, the texts of each label that hold it are counted; the ratio of the smoothed logs
+    scales the n-gram's feature.  The ``features`` n-grams whose counts depart most
     from the labels' shares enter a logistic regression.  If one label is missing, every text
     scores the share of label 1, or 0 without labelled rows.
     """
     sample = (texts.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-              .where("label IN (0, 1)")
-              .orderBy(F.xxhash64("text"), "label").limit(max_rows)
-              .repartition(4, F.xxhash64("text")))
+              .where("label IN (0, 1)").repartition(4, F.xxhash64("text")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, held, rows = np.zeros(SLOTS, bool), np.zeros((2, SLOTS), np.int32), [0, 0]
@@ -122,12 +119,17 @@ def toxicity(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
     return score(text)
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled documents of the training folds: crc32 of the id as text is not 2 modulo 4."""
+def training_rows(spark: SparkSession, data_dir: str, max_rows: int = 20_000) -> DataFrame:
+    """Labelled documents of the training folds: crc32 of the id as text is not 2 modulo 4.
+
+    Of more than ``max_rows`` labels, those whose ids have the smallest hashes are taken, the same
+    ones each time.  They are few enough to be sent to the documents, whose texts stay in place.
+    """
     labels = (spark.read.parquet(f"{data_dir}/labels.parquet").where("toxic IS NOT NULL")
-              .where(~_held_out()).dropDuplicates(["doc_id"]).select("doc_id", "toxic"))
+              .where(~_held_out()).groupBy("doc_id").agg(F.min("toxic").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return docs.join(labels, "doc_id")
+    return docs.join(F.broadcast(labels), "doc_id")
 
 
 def _held_out() -> Column:
