@@ -65,31 +65,37 @@ def train(texts: DataFrame, text: str = "text", label: str = "toxic", features:
     Per n-gram, the texts of each label that hold it are counted; the ratio of the smoothed logs
     scales the n-gram's feature.  The ``features`` n-grams whose counts depart most
     from the labels' shares enter a logistic regression.  If one label is missing, every text
-    scores the share of label 1, or 0 without labelled rows.
+    scores as the other, and as 0 without labelled rows.
     """
     sample = (texts.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-              .where("label IN (0, 1)").repartition(4, F.xxhash64("text")))
+              .where("label IN (0, 1)").repartition(4))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, held, rows = np.zeros(SLOTS, bool), np.zeros((2, SLOTS), np.int32), [0, 0]
+        seen, held = np.zeros(SLOTS, bool), np.zeros((2, SLOTS), np.int32)
         for batch in batches:
             for value, kind in zip(batch.column(0), batch.column(1), strict=True):
                 held[kind.as_py(), _present(gram_slots(value.as_py()), seen)] += 1
-                rows[kind.as_py()] += 1
-        yield pa.RecordBatch.from_pylist([{"clean": rows[0], "toxic": rows[1], "held": held.tobytes()}])
-
-    parts = sample.mapInArrow(count, "clean bigint, toxic bigint, held binary").collect()
-    rows = np.array([sum(p.clean for p in parts), sum(p.toxic for p in parts)], float)
-    if not rows.all():
-        share = rows[1] / max(rows.sum(), 1)
-        return ToxicityModel(np.zeros(SLOTS, np.float32), 500.0 if share else -500.0)
-    held = sum(np.frombuffer(p.held, np.int32).reshape(2, SLOTS).astype(float) for p in parts)
-    ratio = np.log((held[1] + 1) / (rows[1] + 2)) - np.log((held[0] + 1) / (rows[0] + 2))
-    docs = held.sum(0)
-    expected = docs * rows[1] / rows.sum()
-    departure = np.abs(held[1] - expected) / np.sqrt(expected * (1 - docs / (rows.sum() + 1)) + 1e-9)
-    departure[docs < min(min_docs, rows.min())] = 0
-    chosen = np.sort(np.argsort(-departure, kind="stable")[:features])
+        slots = np.flatnonzero(held.any(axis=0))
+        for at in range(0, len(slots), 65_536):
+            some = slots[at:at + 65_536]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(some), *(pa.array(x[some].astype(np.int64)) for x in held)], ["slot", "clean", "toxic"])
+
+    rows = sample.groupBy("label").count().collect()
+    clean, toxic = (sum(r["count"] for r in rows if r.label == kind) for kind in (0, 1))
+    if not clean or not toxic:
+        return ToxicityModel(np.zeros(SLOTS, np.float32), 500.0 if toxic else -500.0)
+    share = toxic / (clean + toxic)
+    docs = F.col("clean") + F.col("toxic")
+    departure = (F.abs(F.col("toxic") - docs * share)
+                 / F.sqrt(docs * share * (1 - docs / (clean + toxic + 1)) + 1e-9))
+    best = (sample.mapInArrow(count, "slot bigint, clean bigint, toxic bigint")
+            .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+            .where(docs >= min(min_docs, clean, toxic))
+            .orderBy(departure.desc(), "slot").limit(features).toPandas().sort_values("slot"))
+    chosen = best["slot"].to_numpy()
+    ratio = (np.log((best["toxic"].to_numpy() + 1) / (toxic + 2))
+             - np.log((best["clean"].to_numpy() + 1) / (clean + 2)))
 
     place = np.full(SLOTS, -1)
     place[chosen] = np.arange(len(chosen))
@@ -98,13 +104,13 @@ def train(texts: DataFrame, text: str = "text", label: str = "toxic", features:
     def scaled(value: str | None):
         at = np.unique(np.concatenate([place[s] for s in gram_slots(value)] or [[-1]]).astype(int))
         at = at[at >= 0]
-        return Vectors.sparse(len(chosen), at, ratio[chosen[at]])
+        return Vectors.sparse(len(chosen), at, ratio[at])
 
     rows_in = sample.select("label", scaled("text").alias("features")).persist()
     fitted = LogisticRegression(regParam=1e-3, maxIter=40, standardization=False).fit(rows_in)
     rows_in.unpersist()
     weights = np.zeros(SLOTS, np.float32)
-    weights[chosen] = fitted.coefficients.toArray() * ratio[chosen]
+    weights[chosen] = fitted.coefficients.toArray() * ratio
     return ToxicityModel(weights, float(fitted.intercept))
 
 
