@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,15 +52,21 @@ def _repeated_runs(length: int):
             by_text: dict[tuple, list[int]] = {}
             for i, row in enumerate(rows):
                 by_text.setdefault((row[0], row[3]), []).append(i)
-            keys = list(by_text)
+            # Equal strings share an anchor, so a context that differs from no other of its anchor
+            # holds no repeats but those of its copies.
+            texts = Counter(anchor for anchor, _ in by_text)
+            keys = sorted(by_text, key=lambda k: texts[k[0]] == 1)
+            several = [k for k in keys if texts[k[0]] > 1]
             sizes = np.array([len(k[1]) + 1 for k in keys])
             begins = np.cumsum(sizes) - sizes
-            symbols = np.frombuffer(b"\0".join([k[1] for k in keys]) + b"\0", np.uint8).astype(np.int64) + 2
-            symbols[begins + sizes - 1] = 1  # no string goes over the end of a context
-            repeated = repeated_starts(symbols, length)
+            repeated = np.zeros(sizes.sum(), bool)
+            if several:
+                symbols = np.frombuffer(b"\0".join([k[1] for k in several]) + b"\0", np.uint8).astype(np.int64) + 2
+                symbols[(begins + sizes - 1)[:len(several)]] = 1  # no string goes over a context's end
+                repeated[:len(symbols)] = repeated_starts(symbols, length)
             out = []
             for key, at, size in zip(keys, begins, sizes, strict=True):
-                starts = repeated[at:at + size - length].copy()
+                starts = repeated[at:at + size - length]
                 if len(by_text[key]) > 1:
                     starts[:] = True
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], starts, [0]]).astype(np.int8)))
