@@ -45,8 +45,11 @@ def panel_overlap(rows: DataFrame, registry: DataFrame) -> DataFrame:
             .orderBy("period_from"))
 
 
-def distinct_households(rows: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct non-NULL households per wave (HyperLogLog++, mergeable sketches)."""
+def distinct_households(rows: DataFrame, relative_error: float = 0.004) -> DataFrame:
+    """Approximate distinct non-NULL households per wave (HyperLogLog++, mergeable sketches).
+
+    ``relative_error`` is a standard error; five times as much, 2%, is practically never exceeded.
+    """
     return (rows.groupBy("period")
             .agg(F.approx_count_distinct("household_id", relative_error).cast("bigint").alias("households"))
             .orderBy("period"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wavelens.functions.parse import is_present, is_unparsable
 from wavelens.operators.harmonize import resolve_columns
 from wavelens.operators.validate import validated_code
-from wavelens.session import broadcast_if_small
 from wavelens.spec import LABOUR_SURVEY, SurveySpec
 
 
@@ -59,7 +58,7 @@ def duplicate_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     broadcast when a bounded count proves them few; otherwise the join shuffles and adaptive
     execution splits a hot key's partition.
     """
-    keys = broadcast_if_small(duplicate_keys(df, key).select(*key))
+    keys = duplicate_keys(df, key).select(*key)
     cond = [df[k].eqNullSafe(keys[k]) for k in key]
     return df.join(keys, cond, "left_semi")
 

@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42,
-               max_iter: int = 300):
+               max_iter: int = 1000):
     """Fit k-means (k-means|| initialisation) until the centres stop moving.
 
     Running to convergence makes every centre the mean of its members, so each point ends at
-    least as close to its own cluster's mean as to any other.
+    least as close to its own cluster's mean as to any other.  A fit that still moves after
+    ``max_iter`` rounds lacks that property and is an error, not a result.
     """
     vec = VectorAssembler(inputCols=list(features), outputCol="_kmeans_features").transform(df)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_kmeans_features",
                    predictionCol="_kmeans_raw").fit(vec)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means with k = {k} did not converge in {max_iter} rounds")
     return model
 
 

@@ -68,7 +68,9 @@ def _segment_rows(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """2025 rows complete in the segment features and salary, standardised over those rows."""
     cols = SEGMENT_FEATURES + (LABEL,)
     complete = train_population(spark, data_dir).select(*KEY, *cols).na.drop(subset=list(cols))
-    return _written(spark, features.standardize(complete, cols), job, data_dir, "segment_rows")
+    # A constant feature has no spread to scale by; as 0 it plays no part in distances.
+    scaled = features.standardize(complete, cols).na.fill(0.0, _z(cols))
+    return _written(spark, scaled, job, data_dir, "segment_rows")
 
 
 def _z(cols) -> list[str]:

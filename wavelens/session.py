@@ -1,42 +1,36 @@
-"""Session-level helpers: where jobs write, and size-checked broadcasts.
-
-Jobs never pick a machine-local folder.  Their default output root is the shared folder the
-cluster names in ``spark.checkpoint.dir``; callers can always pass an explicit path instead.
-"""
+"""Where jobs write: the folder that all executors share."""
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count broadcast to every task when a side's size is only known at run time.
-BROADCAST_ROW_LIMIT = 200_000
+from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if the session has none."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A session in one process that names none gets a temporary one; on a cluster that is an error,
+    since executors would not see each other's files.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "No shared output folder: set spark.checkpoint.dir on the session "
-            "or pass an explicit output path.")
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share, "
+                               "or pass an output path")
+        root = tempfile.mkdtemp(prefix="wavelens-")
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def job_path(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Default output folder of ``job`` run over the tables in ``data_dir``."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/wavelens/{job}/{tag}"
-
+    """A fresh output folder for ``job`` over the tables in ``data_dir``.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when a bounded count proves it has at most ``max_rows`` rows.
-
-    Beyond the bound the DataFrame is returned unchanged and the join shuffles, with adaptive
-    execution free to split skewed partitions.
+    No two calls share a folder, so a result stays readable when the job runs again.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/wavelens/{job}/{tag}-{uuid.uuid4().hex[:12]}"
