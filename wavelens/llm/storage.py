@@ -2,31 +2,16 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """A fresh path under ``spark.checkpoint.dir``.
-
-    A session in one process that names no such folder gets a temporary one; on a cluster that is
-    an error, since executors would not see each other's files.
-    """
-    context = spark.sparkContext
-    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="wavelens-")
-        context.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/wavelens-llm-{uuid.uuid4().hex}"
+from wavelens.session import shared_root
 
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once and read back: later steps neither repeat its work nor depend on the
     executors that did it."""
-    path = shared_folder(df.sparkSession)
+    path = f"{shared_root(df.sparkSession)}/wavelens-llm-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
