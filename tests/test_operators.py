@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from wavelens.functions.parse import normalize_code, parse_number
 from wavelens.operators import diagnostics, features, harmonize, population, quality, sampling, stats
-from wavelens.operators.validate import derive_tenure, validated_code
+from wavelens.operators.validate import derive_tenure, filled_codes, known_codes
 from wavelens.spec import LABOUR_SURVEY
 
 
@@ -44,9 +44,8 @@ def test_missing_columns_named_together(spark):
 def test_validation_and_tenure(spark):
     df = spark.createDataFrame([("0", "7", 2.0, 6.0), ("8", "", 2.0, None), (None, None, None, 1.0)],
                                "e string, j string, tenure_years double, tenure_months double")
-    out = derive_tenure(df).select(
-        validated_code(F.col("e"), ("0", "1", "2", "3", "4", "5", "6", "7"), "X").alias("e"),
-        validated_code(F.col("j"), None, "X").alias("j"), "tenure").collect()
+    coded = filled_codes(known_codes(df, {"e": tuple("01234567")}, "X"), ["j"], "X")
+    out = derive_tenure(coded).select("e", "j", "tenure").collect()
     assert [tuple(r) for r in out] == [("0", "7", 2.5), ("X", "X", None), ("X", "X", None)]
 
 
@@ -200,3 +199,9 @@ def test_sketched_households_within_two_percent(spark, sf001):
     approx = {r["period"]: r["households"] for r in jobs.approx_distinct_households(spark, sf001).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[p] - exact[p]) <= 0.02 * exact[p] for p in exact)
+
+
+def test_long_identifiers_keep_every_digit(spark):
+    df = spark.createDataFrame([("9007199254740993",), ("12.0",), ("1e3",), ("x",), (None,)], "id string")
+    got = [r[0] for r in df.select(parse_number(F.col("id"), df.schema["id"].dataType, "bigint")).collect()]
+    assert got == [9007199254740993, 12, 1000, None, None]

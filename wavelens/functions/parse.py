@@ -30,20 +30,23 @@ def parse_number(c: Column, source_type: T.DataType, target: str = "double",
                  stripped: bool = False) -> Column:
     """Read a raw value as a number of type ``target``; junk, NaN and blanks become NULL.
 
-    Integer targets keep the whole part of the value (1.0 gives 1).  ``stripped`` says a text
-    value has already had its edge white space removed.
+    Integer targets keep the whole part of the value (1.0 gives 1); whole-number text is read without
+    passing through a double, so long identifiers keep every digit.  ``stripped`` says a text value
+    has already had its edge white space removed.
     """
     if isinstance(source_type, T.StringType):
         text = c if stripped else strip_space(c)
         # A decimal number with a huge exponent casts to infinity; that is not a usable value.
         value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
         value = F.when(F.abs(value) != F.lit(float("inf")), value)
+        if target != "double":
+            return F.coalesce(text.try_cast(target), value.try_cast(target))
     elif isinstance(source_type, (T.FloatType, T.DoubleType)):
         value = _finite(c.cast("double"))
     elif isinstance(source_type, T.NumericType):
         value = c.cast("double") if target == "double" else c
     else:
-        value = parse_number(c.cast("string"), T.StringType())
+        value = parse_number(c.cast("string"), T.StringType(), target)
     return value.try_cast(target)
 
 

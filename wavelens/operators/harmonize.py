@@ -8,7 +8,7 @@ required columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,14 @@ def match_columns(columns: Iterable[str], required: Sequence[str]) -> dict[str,
     return {r: by_lower.get(r.lower()) for r in required}
 
 
+def require_columns(sources: Mapping[str, DataFrame], required: Sequence[str]) -> None:
+    """Raise one error naming every required column that any of the sources lacks."""
+    absent = [f"{source}.{name}" for source, df in sources.items()
+              for name, actual in match_columns(df.columns, required).items() if actual is None]
+    if absent:
+        raise MissingColumnsError("raw sources", absent)
+
+
 def resolve_columns(df: DataFrame, required: Sequence[str], source: str = "source") -> dict[str, str]:
     """Like :func:`match_columns` but raise one error naming every absent column."""
     matched = match_columns(df.columns, required)
@@ -59,9 +67,8 @@ def harmonise_source(df: DataFrame, spec: SurveySpec, source: str = "source",
     normalised to text.  ``extra`` lists (raw name, output name) pairs of further columns carried
     as trimmed text, such as a municipality code.
 
-    Text columns are stripped of white space in a first projection so the parse in the second
-    evaluates each regular expression once per value (Catalyst does not inline non-trivial
-    expressions into several uses).
+    Text columns are stripped of white space in a first projection, which the parse in the second
+    builds on.
     """
     extra_raw = tuple(raw for raw, _ in extra)
     actual = resolve_columns(df, spec.required_raw + ("source_file",) + extra_raw, source)

@@ -6,42 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def consecutive_waves(registry: DataFrame) -> DataFrame:
-    """(period_from, period_to) for consecutive registry waves by year and quarter.
-
-    The registry has one row per wave and never grows, so the global window is cheap.
-    """
-    w = Window.orderBy("wave_year", "wave_quarter", "period")
-    return (registry.select("period", "wave_year", "wave_quarter").dropDuplicates(["period"])
-            .select(F.col("period").alias("period_from"), F.lead("period").over(w).alias("period_to"))
-            .filter(F.col("period_to").isNotNull()))
-
-
 def panel_overlap(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct persons of each wave, of the next wave, and of both.
 
-    Each person row is tagged with the pair(s) it belongs to (as the earlier or the later wave)
-    and grouped once by (pair, person); no join between the waves' person sets is needed.
+    Each person is grouped once into the set of waves they appear in (never more than the registry
+    has), and those sets are counted per wave; the waves' person sets are not joined.
     """
-    pairs = F.broadcast(consecutive_waves(registry))
-    persons = (rows.select("period", "household_id", "person_id")
-               .filter(F.col("household_id").isNotNull() & F.col("person_id").isNotNull()))
-    as_from = persons.join(pairs, persons.period == pairs.period_from).select(
-        "period_from", "household_id", "person_id", F.lit(1).alias("f"), F.lit(0).alias("t"))
-    as_to = persons.join(pairs, persons.period == pairs.period_to).select(
-        "period_from", "household_id", "person_id", F.lit(0).alias("f"), F.lit(1).alias("t"))
-    per_person = (as_from.unionByName(as_to)
-                  .groupBy("period_from", "household_id", "person_id")
-                  .agg(F.max("f").alias("f"), F.max("t").alias("t")))
-    counts = per_person.groupBy("period_from").agg(
-        F.sum("f").alias("n_from"), F.sum("t").alias("n_to"),
-        F.count_if((F.col("f") == 1) & (F.col("t") == 1)).alias("n_both"))
-    zero = F.lit(0).cast("bigint")
-    return (pairs.join(counts, "period_from", "left")
-            .select("period_from", "period_to",
-                    F.coalesce(F.col("n_from").cast("bigint"), zero).alias("n_from"),
-                    F.coalesce(F.col("n_to").cast("bigint"), zero).alias("n_to"),
-                    F.coalesce(F.col("n_both").cast("bigint"), zero).alias("n_both"))
+    order = Window.orderBy("wave_year", "wave_quarter", "period")
+    waves = (registry.select("period", "wave_year", "wave_quarter").dropDuplicates(["period"])
+             .withColumn("period_to", F.lead("period").over(order)))
+    seen = (rows.where("household_id IS NOT NULL AND person_id IS NOT NULL")
+            .groupBy("household_id", "person_id").agg(F.collect_set("period").alias("seen")))
+    counts = (seen.select(F.explode("seen").alias("period"), "seen")
+              .join(F.broadcast(waves.select("period", "period_to")), "period")
+              .groupBy("period").agg(F.count(F.lit(1)).alias("n"),
+                                     F.count_if(F.array_contains("seen", F.col("period_to"))).alias("both")))
+    return (waves.join(counts, "period", "left").fillna(0, ["n", "both"])
+            .withColumn("n_to", F.lead("n").over(order))
+            .where("period_to IS NOT NULL")
+            .select(F.col("period").alias("period_from"), "period_to", F.col("n").alias("n_from"), "n_to",
+                    F.col("both").alias("n_both"))
             .orderBy("period_from"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wavelens.functions.parse import is_present, is_unparsable
 from wavelens.operators.harmonize import resolve_columns
-from wavelens.operators.validate import validated_code
+from wavelens.operators.validate import validate_codes
 from wavelens.spec import LABOUR_SURVEY, SurveySpec
 
 
@@ -54,9 +54,8 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def duplicate_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every row whose key repeats, each occurrence kept.
 
-    A left-semi join against the repeated keys with NULL-safe equality.  The repeated keys are
-    broadcast when a bounded count proves them few; otherwise the join shuffles and adaptive
-    execution splits a hot key's partition.
+    A left-semi join against the repeated keys with NULL-safe equality; adaptive execution picks
+    the join from their real size and splits a hot key's partition.
     """
     keys = duplicate_keys(df, key).select(*key)
     cond = [df[k].eqNullSafe(keys[k]) for k in key]
@@ -67,9 +66,10 @@ def uniqueness_report(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Over repeated keys: number of keys, rows involved, exact copies and conflicting variants.
 
     Rows A, A, B, C under one key give 1 key, 4 rows, 1 exact duplicate and 2 conflicts.
-    Distinct full rows are counted first (one shuffle, pre-combined per task), then per key.
+    Only the key columns of all rows are shuffled; full rows are compared under repeated keys alone,
+    their exact copies pre-combined per task.
     """
-    variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    variants = duplicate_rows(df, key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_key = (variants.groupBy(*key)
                .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
                .filter(F.col("rows") > 1))
@@ -83,16 +83,12 @@ def uniqueness_report(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def code_audit(df: DataFrame, spec: SurveySpec = LABOUR_SURVEY) -> DataFrame:
     """Frequency of each normalised code per categorical column and what validation makes of it."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).alias("code"))
-                      for c in spec.code_columns])
-    counts = df.select(F.inline(pairs)).groupBy("variable", "code").agg(F.count(F.lit(1)).alias("n"))
-    closed = dict(spec.closed_codes)
-    validated = None
-    for c in spec.code_columns:
-        v = validated_code(F.col("code"), closed.get(c), spec.sentinel)
-        validated = (F.when(F.col("variable") == c, v) if validated is None
-                     else validated.when(F.col("variable") == c, v))
-    return counts.withColumn("validated", validated).orderBy("variable", "code")
+    raw = df.select(*spec.code_columns, *[F.col(c).alias(f"raw_{c}") for c in spec.code_columns])
+    pairs = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(f"raw_{c}").alias("code"),
+                               F.col(c).alias("validated")) for c in spec.code_columns])
+    return (validate_codes(raw, spec).select(F.inline(pairs))
+            .groupBy("variable", "code", "validated").agg(F.count(F.lit(1)).alias("n"))
+            .select("variable", "code", "n", "validated").orderBy("variable", "code"))
 
 
 def unparsable_values(raw: DataFrame, spec: SurveySpec = LABOUR_SURVEY) -> DataFrame:

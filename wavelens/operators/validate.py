@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,21 @@ def cast_types(df: DataFrame, spec: SurveySpec = LABOUR_SURVEY) -> DataFrame:
                            if name in df.columns})
 
 
-def validated_code(c: Column, codes: Sequence[str] | None, sentinel: str) -> Column:
-    """Closed vocabulary (``codes`` given): unlisted or NULL -> sentinel.
-    Open vocabulary (``codes`` None): only NULL or empty -> sentinel."""
-    if codes is None:
-        return F.when(c.isNull() | (c == ""), F.lit(sentinel)).otherwise(c)
-    return F.when(c.isin(*codes), c).otherwise(F.lit(sentinel))
+def known_codes(df: DataFrame, vocabularies: Mapping[str, Sequence[str]], unknown: str) -> DataFrame:
+    """Closed vocabularies: each column of ``vocabularies`` keeps its listed codes only; every other
+    value, NULL included, becomes ``unknown``."""
+    listed = {name: F.when(F.col(name).isin(*codes), F.col(name)) for name, codes in vocabularies.items()}
+    return df.withColumns(listed).fillna(unknown, list(listed))
+
+
+def filled_codes(df: DataFrame, columns: Sequence[str], unknown: str) -> DataFrame:
+    """Open vocabularies: any code is valid; a NULL or empty one becomes ``unknown``."""
+    return df.replace("", None, list(columns)).fillna(unknown, list(columns))
 
 
 def validate_codes(df: DataFrame, spec: SurveySpec = LABOUR_SURVEY) -> DataFrame:
-    closed = dict(spec.closed_codes)
-    return df.withColumns({
-        name: validated_code(F.col(name), closed.get(name), spec.sentinel)
-        for name in spec.code_columns if name in closed or name in spec.open_codes})
+    """Apply the specification's closed and open vocabularies to the code columns."""
+    return filled_codes(known_codes(df, dict(spec.closed_codes), spec.sentinel), spec.open_codes, spec.sentinel)
 
 
 def tenure_expr(years: str = "tenure_years", months: str = "tenure_months") -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelens.operators import diagnostics, features, regress, sampling, segment
+from wavelens.operators.stats import quantile_table
 from wavelens.plans.population import SPEC, holdout_population, train_population
 from wavelens.session import job_path
 
@@ -247,9 +248,19 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _board_frame(spark, rows)
 
 
-def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest-RMSE configuration of each family (the earlier listed on a tie)."""
-    _, rows, best, _, _ = _selection(spark, data_dir, "select_best_model")
+def _save_selected(fitted: regress.FittedModels, best: dict[str, str], models_dir: str) -> None:
+    for family, config in best.items():
+        regress.save_model(fitted.models[config], f"{models_dir}/{family}")
+
+
+def select_best_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The lowest-RMSE configuration of each family (the earlier listed on a tie).
+
+    The fitted winners are saved under ``out/models`` for the scoring jobs.
+    """
+    out = out or job_path(spark, "select_best_model", data_dir)
+    fitted, rows, best, _, _ = _selection(spark, data_dir, "select_best_model")
+    _save_selected(fitted, best, f"{out}/models")
     rmse = {r["config"]: r["rmse"] for r in rows}
     return spark.createDataFrame([(family, cfg, rmse[cfg]) for family, cfg in sorted(best.items(), reverse=True)],
                                  "family string, config string, rmse double")
@@ -258,13 +269,12 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_salary_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train both grids on the 80% split, score them on validation, save each family's winner.
 
-    Writes the mean-baseline validation metrics beside the saved models and returns the
-    leaderboard with the selected flag.
+    Writes the winners to ``out/models``, the folder that the scoring jobs take, and the mean-baseline
+    validation metrics beside it; returns the leaderboard with the selected flag.
     """
     out = out or job_path(spark, "train_salary_models", data_dir)
     fitted, rows, best, train, validation = _selection(spark, data_dir, "train_salary_models")
-    for family, cfg in best.items():
-        regress.save_model(fitted.models[cfg], f"{out}/models/{family}")
+    _save_selected(fitted, best, f"{out}/models")
     mean = train.agg(F.avg(LABEL)).first()[0]
     (diagnostics.regression_metrics(validation.withColumn("prediction", F.lit(mean).cast("double")), LABEL)
      .withColumn("mean_prediction", F.lit(mean).cast("double"))
@@ -272,24 +282,43 @@ def train_salary_models(spark: SparkSession, data_dir: str, out: str | None = No
     return _board_frame(spark, rows, best)
 
 
-def _holdout_predictions(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """Predictions of both selected models on the 2026T1 population, tagged by model."""
-    fitted, _, best, _, _ = _selection(spark, data_dir, job)
-    holdout = _written(spark, holdout_population(spark, data_dir), job, data_dir, "holdout")
-    preds = None
-    for family in ("linear", "forest"):
-        p = regress.predict(fitted.models[best[family]], holdout, CATEGORIES).withColumn("model", F.lit(family))
-        preds = p if preds is None else preds.unionByName(p)
-    return diagnostics.add_residuals(preds, LABEL)
+# ---------------------------------------------------------------- scoring with saved models
+
+FAMILIES = ("linear", "forest")
+
+
+def score_rows(rows: DataFrame, models_dir: str) -> DataFrame:
+    """``rows`` with prediction_linear and prediction_forest of the models saved in ``models_dir``."""
+    for family in FAMILIES:
+        rows = regress.predict(regress.load_model(f"{models_dir}/{family}"), rows, CATEGORIES,
+                               f"prediction_{family}")
+    return rows
+
+
+def score_new_wave(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
+    """Score the 2026T1 wave with the saved models; nothing is trained."""
+    return score_rows(holdout_population(spark, data_dir), models_dir).select(
+        *KEY, LABEL, *[f"prediction_{family}" for family in FAMILIES])
 
 
-def holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MAE, RMSE and R^2 of both selected models on the 2026T1 wave."""
-    preds = _holdout_predictions(spark, data_dir, "holdout_comparison")
+def _holdout_predictions(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
+    """Predictions of both saved models on the 2026T1 population, one row per model and person row."""
+    scored = score_rows(holdout_population(spark, data_dir), models_dir)
+    by_model = F.array(*[F.struct(F.lit(family).alias("model"), F.col(f"prediction_{family}").alias("prediction"))
+                         for family in FAMILIES])
+    return diagnostics.add_residuals(scored.select(*SPEC.prepared_columns, F.inline(by_model)), LABEL)
+
+
+def _compared(preds: DataFrame) -> DataFrame:
     return (diagnostics.regression_metrics(preds, LABEL, by=("model",))
             .select("model", "mae", "rmse", "r2").orderBy(F.col("model").desc()))
 
 
+def holdout_comparison(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
+    """MAE, RMSE and R^2 of both saved models on the 2026T1 wave."""
+    return _compared(_holdout_predictions(spark, data_dir, models_dir))
+
+
 def _error_by_groupings(preds: DataFrame) -> DataFrame:
     tagged = preds.select("model", "residual", F.inline(F.array(
         F.struct(F.lit("education").alias("grouping"), F.col("education").alias("group")),
@@ -297,63 +326,40 @@ def _error_by_groupings(preds: DataFrame) -> DataFrame:
     return diagnostics.error_by_group(tagged, "group", by=("model", "grouping"))
 
 
-def holdout_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors of both selected models on 2026T1 by education and by domain."""
-    return _error_by_groupings(_holdout_predictions(spark, data_dir, "holdout_error_by_group"))
+def holdout_error_by_group(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
+    """Errors of both saved models on 2026T1 by education and by domain."""
+    return _error_by_groupings(_holdout_predictions(spark, data_dir, models_dir))
 
 
-def evaluate_holdout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score 2026T1 with both selected models and compare their errors.
+def evaluate_holdout(spark: SparkSession, data_dir: str, models_dir: str, out: str | None = None) -> DataFrame:
+    """Score 2026T1 with both saved models and compare their errors.
 
     Also writes the errors by education and domain, the tail bias of each model, the holdout
     salary quantiles and a bounded residual sample beside the comparison.
     """
     out = out or job_path(spark, "evaluate_holdout", data_dir)
-    preds = _written(spark, _holdout_predictions(spark, data_dir, "evaluate_holdout"),
+    preds = _written(spark, _holdout_predictions(spark, data_dir, models_dir),
                      "evaluate_holdout", data_dir, "predictions")
     _error_by_groupings(preds).write.mode("overwrite").parquet(f"{out}/error_by_group")
-    for family in ("linear", "forest"):
+    for family in FAMILIES:
         mine = preds.filter(F.col("model") == family)
         diagnostics.tail_bias(mine, LABEL).write.mode("overwrite").parquet(f"{out}/tail_bias/{family}")
         diagnostics.residual_sample(mine, 5000, SPEC.seed, LABEL).write.mode("overwrite").parquet(
             f"{out}/residual_sample/{family}")
-    from wavelens.operators.stats import quantile_table
     quantile_table(preds.filter(F.col("model") == "linear"), LABEL, (0.25, 0.5, 0.75, 0.9, 0.95, 0.99),
                    exact=True).write.mode("overwrite").parquet(f"{out}/salary_quantiles")
-    return (diagnostics.regression_metrics(preds, LABEL, by=("model",))
-            .select("model", "mae", "rmse", "r2").orderBy(F.col("model").desc()))
-
-
-def _saved_models(spark: SparkSession, data_dir: str, out: str | None):
-    out = out or job_path(spark, "saved_models", data_dir)
-    fitted, _, best, _, _ = _selection(spark, data_dir, "saved_models")
-    paths = {}
-    for family in ("linear", "forest"):
-        paths[family] = f"{out}/{family}"
-        regress.save_model(fitted.models[best[family]], paths[family])
-    return fitted, best, paths
-
-
-def score_new_wave(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score the 2026T1 wave with the selected models read back from storage."""
-    _, _, paths = _saved_models(spark, data_dir, out)
-    linear, forest = regress.load_model(paths["linear"]), regress.load_model(paths["forest"])
-    rows = holdout_population(spark, data_dir)
-    scored = regress.predict(linear, rows, CATEGORIES, "prediction_linear")
-    scored = regress.predict(forest, scored, CATEGORIES, "prediction_forest")
-    return scored.select(*KEY, LABEL, "prediction_linear", "prediction_forest")
-
-
-def saved_model_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Save the selected models, reload them and count rows whose predictions differ."""
-    fitted, best, paths = _saved_models(spark, data_dir, out)
-    rows = holdout_population(spark, data_dir)
-    results = None
-    for family in ("linear", "forest"):
-        scored = regress.predict(fitted.models[best[family]], rows, CATEGORIES, "in_memory")
-        scored = regress.predict(regress.load_model(paths[family]), scored, CATEGORIES, "reloaded")
-        r = scored.agg(F.count(F.lit(1)).alias("n_rows"),
-                       F.count_if(~F.col("in_memory").eqNullSafe(F.col("reloaded"))).alias("n_mismatch"))
-        r = r.select(F.lit(family).alias("model"), "n_rows", "n_mismatch")
-        results = r if results is None else results.unionByName(r)
-    return results
+    return _compared(preds)
+
+
+def saved_model_roundtrip(spark: SparkSession, data_dir: str, models_dir: str, out: str | None = None) -> DataFrame:
+    """Write a copy of each saved model, read it back and count the 2026T1 rows whose predictions differ."""
+    out = out or job_path(spark, "saved_model_roundtrip", data_dir)
+    for family in FAMILIES:
+        regress.save_model(regress.load_model(f"{models_dir}/{family}"), f"{out}/{family}")
+    scored = score_rows(holdout_population(spark, data_dir), models_dir)
+    scored = score_rows(scored.withColumnsRenamed({f"prediction_{f}": f"first_{f}" for f in FAMILIES}), out)
+    differs = F.array(*[F.struct(F.lit(f).alias("model"),
+                                 (~F.col(f"first_{f}").eqNullSafe(F.col(f"prediction_{f}"))).alias("differs"))
+                        for f in FAMILIES])
+    return (scored.select(F.inline(differs)).groupBy("model")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("differs").alias("n_mismatch")))

@@ -1,7 +1,6 @@
 """Ingestion and population jobs: harmonised waves, validated rows and the analytic population.
 
-The stages are lazy DataFrames over the stored tables, so each job scans only the columns it
-needs and Catalyst pushes the wave filters (2025 or 2026T1) below the harmonisation.
+The stages are lazy DataFrames over the stored tables, so each job scans only the columns it needs.
 """
 
 from __future__ import annotations

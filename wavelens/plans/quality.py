@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavelens.operators import panel, quality
-from wavelens.operators.harmonize import match_columns
+from wavelens.operators.harmonize import match_columns, require_columns
 from wavelens.plans.population import SPEC, harmonised, tables, validated
 from wavelens.sources import manifest
 from wavelens.sources.tables import RAW_SOURCES
@@ -30,13 +30,15 @@ def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.delivery_lag(t.files, t.registry).orderBy("received_at", "file_name")
 
 
-def required_columns_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def required_columns_map(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
     """Which actual column of each raw source carries each required raw name (case ignored).
 
-    Only the sources' schemas are read; :func:`wavelens.operators.harmonize.resolve_columns`
-    raises one error naming every absent column when a job needs them.
+    Only the sources' schemas are read.  One error names every column absent from any source;
+    with ``strict`` off the report shows them as not present instead.
     """
     t = tables(spark, data_dir)
+    if strict:
+        require_columns(t.sources, SPEC.required_raw)
     rows = []
     for source in RAW_SOURCES:
         for required, actual in match_columns(t.sources[source].columns, SPEC.required_raw).items():

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavelens.operators.harmonize import harmonise_source, tag_provenance, union_waves
+from wavelens.operators.harmonize import harmonise_source, require_columns, tag_provenance, union_waves
 from wavelens.sources.manifest import files_with_status
 from wavelens.sources.tables import SurveyTables, write_parquet
 from wavelens.spec import LABOUR_SURVEY, SurveySpec
@@ -24,6 +24,7 @@ from wavelens.spec import LABOUR_SURVEY, SurveySpec
 def harmonised_rows(tables: SurveyTables, spec: SurveySpec = LABOUR_SURVEY,
                     extra: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """All raw rows of every source on the analytic schema, before provenance tagging."""
+    require_columns(tables.sources, spec.required_raw)
     return union_waves([harmonise_source(df, spec, name, extra) for name, df in tables.sources.items()])
 
 
@@ -39,7 +40,8 @@ def quarantined_rows(tables: SurveyTables, spec: SurveySpec = LABOUR_SURVEY) ->
     """Rows of survey-format files labelled with a wave the registry does not know."""
     unknown = (files_with_status(tables.files, tables.registry, "unknown_period")
                .select(F.col("file_name").alias("source_file"), "period"))
-    return harmonised_rows(tables, spec).join(unknown, "source_file").select(
+    theirs = tables.rows_of(unknown.withColumnRenamed("source_file", "file_name"))
+    return harmonised_rows(theirs, spec).join(unknown, "source_file").select(
         *[c for c in spec.harmonised_columns if c not in ("wave_year", "wave_quarter")])
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_SOURCES = ("wave_rows", "wave_rows_next")
 
@@ -54,3 +55,16 @@ class SurveyTables:
 
     def with_files(self, files: DataFrame) -> SurveyTables:
         return SurveyTables(self.sources, files, self.registry, self.labels)
+
+    def rows_of(self, files: DataFrame) -> SurveyTables:
+        """The same tables with the raw rows of the listed deliveries (file_name) only, so that no
+        other row is parsed.
+
+        Rows of one file are stored together.  The smallest and largest name go into the scan as
+        a filter, which skips the row groups outside them; the semi-join then picks the exact files.
+        """
+        span = files.agg(F.min("file_name").alias("low"), F.max("file_name").alias("high")).first()
+        names = files.select(F.col("file_name").alias("source_file")).distinct()
+        picked = {name: df.where(F.col("source_file").between(span.low, span.high))
+                  .join(names, "source_file", "left_semi") for name, df in self.sources.items()}
+        return SurveyTables(picked, self.files, self.registry, self.labels)

@@ -2,12 +2,12 @@
 
 The log (file name, labelled wave, arrival time, size) is read as a stream of Parquet files in
 a landing folder.  Deliveries are de-duplicated by file name in the query's state (one entry
-per distinct file, so the state grows with deliveries, never with rows), classified against the
-static registry, and joined stream-to-static with the harmonised raw rows of their file.
+per distinct file, so the state grows with deliveries, never with rows) and classified against the
+static registry.  Only log entries stream: each micro-batch then reads the raw rows of its own files.
 
-Restarts are exactly once: the de-duplication and aggregation state lives in the checkpoint,
-appended outputs go to one folder per micro-batch id (a replayed batch overwrites its own
-folder), and aggregated outputs are rewritten whole on every batch.
+Restarts are exactly once: the de-duplication state lives in the checkpoint, and every micro-batch
+writes to a folder of its own, which a replayed batch overwrites.  Totals are rebuilt from those
+folders.
 """
 
 from __future__ import annotations
@@ -44,14 +44,8 @@ def classified_deliveries(log: DataFrame, registry: DataFrame) -> DataFrame:
                         .when(F.col("wave_year").isNull(), "unknown_period").otherwise("accepted")))
 
 
-def _tagged_rows(deliveries: DataFrame, rows: DataFrame) -> DataFrame:
-    files = deliveries.select(F.col("file_name").alias("source_file"), "period", "wave_year",
-                              "wave_quarter", "status")
-    return files.join(rows, "source_file")
-
-
-def _run(query_writer, checkpoint: str, available_now: bool):
-    writer = query_writer.option("checkpointLocation", checkpoint)
+def _run(deliveries: DataFrame, write_batch, checkpoint: str, available_now: bool):
+    writer = deliveries.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()
     if available_now:
@@ -59,24 +53,39 @@ def _run(query_writer, checkpoint: str, available_now: bool):
     return query
 
 
+def _batch_rows(batch: DataFrame, tables: SurveyTables, status: str, spec: SurveySpec) -> DataFrame:
+    """Harmonised rows of the batch's deliveries with ``status``; no other raw row is parsed."""
+    files = batch.where(F.col("status") == status)
+    tags = files.select(F.col("file_name").alias("source_file"), "period", "wave_year", "wave_quarter")
+    rows = harmonised_rows(tables.rows_of(files), spec).join(tags, "source_file")
+    return rows.select(*spec.harmonised_columns)
+
+
+def _held(write_batch):
+    """Keep a batch's few log entries in memory while ``write_batch`` uses them several times."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                write_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return write
+
+
 def stream_ingest(spark: SparkSession, tables: SurveyTables, landing: str, out: str, checkpoint: str,
                   spec: SurveySpec = LABOUR_SURVEY, files_per_trigger: int | None = None,
                   available_now: bool = True):
     """Harmonise the rows of every newly logged accepted file and append them under
     ``out/rows``; rows of files with an unknown wave go to ``out/quarantine``."""
-    rows = harmonised_rows(tables, spec)
-    tagged = _tagged_rows(classified_deliveries(delivery_stream(spark, landing, files_per_trigger),
-                                                tables.registry), rows)
-    columns = list(spec.harmonised_columns)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("status") == "accepted").select(*columns).write.mode("overwrite") \
+        _batch_rows(batch, tables, "accepted", spec).write.mode("overwrite") \
             .partitionBy("period").parquet(f"{out}/rows/batch={batch_id}")
-        batch.filter(F.col("status") == "unknown_period") \
-            .select(*[c for c in columns if c not in ("wave_year", "wave_quarter")]) \
+        _batch_rows(batch, tables, "unknown_period", spec).drop("wave_year", "wave_quarter") \
             .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
-    return _run(tagged.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    deliveries = classified_deliveries(delivery_stream(spark, landing, files_per_trigger), tables.registry)
+    return _run(deliveries, _held(write_batch), checkpoint, available_now)
 
 
 def read_stream_output(spark: SparkSession, out: str, spec: SurveySpec = LABOUR_SURVEY) -> DataFrame:
@@ -89,18 +98,20 @@ def stream_wave_counts(spark: SparkSession, tables: SurveyTables, landing: str,
                        available_now: bool = True):
     """Running row count per wave, grown by each accepted file's rows as it arrives.
 
-    Raw rows are pre-counted per file on the static side, so the stream joins one row per file.
-    The aggregated counts are rewritten whole after every micro-batch (``out/counts``).
+    Every micro-batch writes the counts of its own files (``out/added``); the totals over all of them
+    then replace ``out/counts``.
     """
-    per_file = rows_per_file(tables.sources).withColumnRenamed("source_file", "file_name")
-    deliveries = classified_deliveries(delivery_stream(spark, landing, files_per_trigger), tables.registry)
-    counts = (deliveries.filter(F.col("status") == "accepted").join(per_file, "file_name")
-              .groupBy("period").agg(F.sum("n").cast("bigint").alias("n")))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out}/counts")
+        files = batch.where("status = 'accepted'")
+        added = (rows_per_file(tables.rows_of(files).sources).withColumnRenamed("source_file", "file_name")
+                 .join(files.select("file_name", "period"), "file_name")
+                 .groupBy("period").agg(F.sum("n").alias("n")))
+        added.write.mode("overwrite").parquet(f"{out}/added/batch={batch_id}")
+        (spark.read.parquet(f"{out}/added").groupBy("period").agg(F.sum("n").cast("bigint").alias("n"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{out}/counts"))
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, available_now)
+    deliveries = classified_deliveries(delivery_stream(spark, landing, files_per_trigger), tables.registry)
+    return _run(deliveries, _held(write_batch), checkpoint, available_now)
 
 
 def stream_funnel(spark: SparkSession, tables: SurveyTables, landing: str, out: str, checkpoint: str,
@@ -108,21 +119,19 @@ def stream_funnel(spark: SparkSession, tables: SurveyTables, landing: str, out:
                   available_now: bool = True):
     """The population funnel maintained as files arrive.
 
-    The streaming state is one counter per first-failed step; after each micro-batch the funnel
-    is rebuilt from those counters and rewritten (``out/funnel``).
+    Every micro-batch writes one counter per first-failed step of its own files' rows
+    (``out/added``); the funnel rebuilt from all counters then replaces ``out/funnel``.
     """
-    rows = validated_rows(harmonised_rows(tables, spec).withColumns(
-        {"period": F.lit(None).cast("string"), "wave_year": F.lit(None).cast("int"),
-         "wave_quarter": F.lit(None).cast("int")}), spec).drop("period", "wave_year", "wave_quarter")
-    deliveries = classified_deliveries(delivery_stream(spark, landing, files_per_trigger), tables.registry)
-    steps = (_tagged_rows(deliveries.filter(F.col("status") == "accepted"), rows)
-             .select(pop.first_failed_step(spec.rules).alias("failed_step"))
-             .groupBy("failed_step").agg(F.count(F.lit(1)).alias("n")))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        funnel_from_step_counts(batch, spec).coalesce(1).write.mode("overwrite").parquet(f"{out}/funnel")
+        rows = validated_rows(_batch_rows(batch, tables, "accepted", spec), spec)
+        (rows.select(pop.first_failed_step(spec.rules).alias("failed_step"))
+         .groupBy("failed_step").agg(F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(f"{out}/added/batch={batch_id}"))
+        (funnel_from_step_counts(spark.read.parquet(f"{out}/added"), spec)
+         .coalesce(1).write.mode("overwrite").parquet(f"{out}/funnel"))
 
-    return _run(steps.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, available_now)
+    deliveries = classified_deliveries(delivery_stream(spark, landing, files_per_trigger), tables.registry)
+    return _run(deliveries, _held(write_batch), checkpoint, available_now)
 
 
 def funnel_from_step_counts(counts: DataFrame, spec: SurveySpec = LABOUR_SURVEY) -> DataFrame:
