@@ -67,10 +67,18 @@ def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
     Equal prefixes are neighbours in the suffix array, so only adjacent suffixes are compared.
     """
     order = suffix_array(symbols)
-    padded = np.concatenate([symbols, np.arange(-length, 0)])  # nothing equals what follows the end
+    # As many symbols as fit one number are compared at a time; nothing equals the 0 after the end.
+    bits = int(symbols.max(initial=1)).bit_length()
+    width = min(63 // bits, length)
+    words = np.zeros(len(symbols) + length, np.int64)
+    words[:len(symbols)] = symbols
+    padded = words.copy()
+    for at in range(1, width):
+        words <<= bits
+        words[:-at] |= padded[at:]
     a, b = order[:-1], order[1:]
-    for at in range(length):
-        same = padded[a + at] == padded[b + at]
+    for at in [*range(0, length - width, width), length - width]:
+        same = words[a + at] == words[b + at]
         if not same.all():
             a, b = a[same], b[same]
     repeated = np.zeros(len(symbols), bool)
