@@ -57,15 +57,19 @@ def encoder_columns(categorical: Sequence[str]) -> list[str]:
     return [f"{c}__idx" for c in categorical] + [f"{c}__hot" for c in categorical]
 
 
-def standardize(df: DataFrame, columns: Sequence[str], prefix: str = "z_") -> DataFrame:
-    """Add z-scores (x - mean) / sample std over all rows; NULL where the std is 0.
+def scales(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and sample standard deviation of each column, from one small aggregate."""
+    found = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
+                   *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+    return {c: (found[f"m{i}"], found[f"s{i}"]) for i, c in enumerate(columns)}
+
 
-    The means and deviations are one small aggregate read back as scalars.
+def standardize(df: DataFrame, columns: Sequence[str], prefix: str = "z_",
+                by: dict[str, tuple[float | None, float | None]] | None = None) -> DataFrame:
+    """Add z-scores (x - mean) / sample std; NULL where the std is 0.
+
+    Means and deviations are those of all rows, or ``by``, the ``scales`` of other ones.
     """
-    stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
-                   *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
-    out = {}
-    for i, c in enumerate(columns):
-        mean, sd = stats[f"m{i}"], stats[f"s{i}"]
-        out[f"{prefix}{c}"] = ((F.col(c) - F.lit(mean)) / F.lit(sd)) if sd else F.lit(None).cast("double")
-    return df.withColumns(out)
+    by = by or scales(df, columns)
+    return df.withColumns({f"{prefix}{c}": (F.col(c) - F.lit(by[c][0])) / F.lit(by[c][1]) if by[c][1]
+                           else F.lit(None).cast("double") for c in columns})

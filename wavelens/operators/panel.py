@@ -29,6 +29,38 @@ def panel_overlap(rows: DataFrame, registry: DataFrame) -> DataFrame:
             .orderBy("period_from"))
 
 
+def person_interviews(rows: DataFrame) -> DataFrame:
+    """One row per person and wave: employed, job_category and salary, or ``conflict`` where rows disagree.
+
+    Rows without a household or person number belong to nobody.  Repeated rows are one interview.
+    """
+    answers = F.struct("employed", "job_category", "salary")
+    return (rows.where("household_id IS NOT NULL AND person_id IS NOT NULL")
+            .groupBy("period", "household_id", "person_id")
+            .agg(F.min(answers).alias("answers"), F.max(answers).alias("other"))
+            .select("period", "household_id", "person_id", "answers", (F.col("answers") != F.col("other")).alias("conflict")))
+
+
+def linked_interviews(interviews: DataFrame, registry: DataFrame) -> DataFrame:
+    """Pairs of interviews of one person in consecutive waves, both free of conflict.
+
+    A person has at most one interview per registered wave, so each window holds a few rows.
+    """
+    order = Window.orderBy("wave_year", "wave_quarter", "period")
+    waves = (registry.select("period", "wave_year", "wave_quarter").dropDuplicates(["period"])
+             .select("period", F.row_number().over(order).alias("wave")))
+    person = Window.partitionBy("household_id", "person_id").orderBy("wave")
+    current = F.struct("wave", "period", "answers", "conflict")
+    pairs = (interviews.join(F.broadcast(waves), "period")
+             .select("household_id", "person_id", current.alias("a"), F.lead(current).over(person).alias("b"))
+             .where("b.wave = a.wave + 1 AND NOT a.conflict AND NOT b.conflict"))
+    changes = [F.col(f"{side}.answers.{c}").alias(f"{c}_{when}") for c in ("employed", "job_category", "salary")
+               for side, when in (("a", "from"), ("b", "to"))]
+    return (pairs.select("household_id", "person_id", F.col("a.period").alias("period_from"),
+                         F.col("b.period").alias("period_to"), *changes)
+            .withColumn("salary_change", F.col("salary_to") - F.col("salary_from")))
+
+
 def distinct_households(rows: DataFrame, relative_error: float = 0.004) -> DataFrame:
     """Approximate distinct non-NULL households per wave (HyperLogLog++, mergeable sketches).
 

@@ -32,13 +32,18 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42,
     return model
 
 
+def ordered_centres(model, order_by: int = 0) -> list[tuple[int, list[float]]]:
+    """The model's own number and the centre of each cluster, by ascending coordinate ``order_by``."""
+    centres = [[float(x) for x in c] for c in model.clusterCenters()]
+    return sorted(enumerate(centres), key=lambda c: (c[1][order_by], c[0]))
+
+
 def assign_clusters(df: DataFrame, features: Sequence[str], model, order_by: int = 0,
                     column: str = "cluster") -> DataFrame:
     """Label rows with their nearest centre, clusters renumbered by ascending centre coordinate
     ``order_by`` (the first feature by default)."""
-    centres = model.clusterCenters()
-    ranks = sorted(range(len(centres)), key=lambda i: (float(centres[i][order_by]), i))
-    relabel = F.create_map(*[x for new, old in enumerate(ranks) for x in (F.lit(old), F.lit(new))])
+    relabel = F.create_map(*[x for new, (old, _) in enumerate(ordered_centres(model, order_by))
+                             for x in (F.lit(old), F.lit(new))])
     vec = VectorAssembler(inputCols=list(features), outputCol="_kmeans_features").transform(df)
     return (model.transform(vec)
             .withColumn(column, relabel[F.col("_kmeans_raw")].cast("int"))

@@ -8,13 +8,17 @@ files) and lets every fit re-scan cheap columnar data.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavelens.functions.hashing import seeded_hash
 from wavelens.operators import diagnostics, features, regress, sampling, segment
 from wavelens.operators.stats import quantile_table
-from wavelens.plans.population import SPEC, holdout_population, train_population
+from wavelens.plans.population import SPEC, holdout_population, population, train_population
 from wavelens.session import job_path
 
 KEY = ("period", "household_id", "person_id")
@@ -138,6 +142,27 @@ def segment_workers(spark: SparkSession, data_dir: str, out: str | None = None)
     return spark.read.parquet(f"{out}/silhouettes").orderBy(F.col("feature_set").desc(), "k")
 
 
+def segment_new_wave(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The 2026T1 wage earners labelled with the three segments found on 2025.
+
+    The model of every k of the sweep is saved under ``out/<k>``; the one for k = 3 labels the new wave,
+    scaled by the 2025 means and deviations.  Each row also gets its segment's centre in original units.
+    """
+    out = out or job_path(spark, "segment_new_wave", data_dir)
+    rows = _segment_rows(spark, data_dir, "segment_new_wave")
+    _, fitted = segment.sweep_k(rows, _z(SEGMENT_FEATURES), SEGMENT_KS, SPEC.seed)
+    for k, model in fitted.items():
+        model.write().overwrite().save(f"{out}/{k}")
+    model = KMeansModel.load(f"{out}/3")
+    scales = features.scales(rows, SEGMENT_FEATURES)
+    new = features.standardize(holdout_population(spark, data_dir), SEGMENT_FEATURES, by=scales)
+    labelled = segment.assign_clusters(new.na.fill(0.0, _z(SEGMENT_FEATURES)), _z(SEGMENT_FEATURES), model)
+    centres = [centre for _, centre in segment.ordered_centres(model)]
+    original = {f"centre_{c}": F.array(*[F.lit(scales[c][0] + (scales[c][1] or 0.0) * centre[i]) for centre in centres])
+                [F.col("cluster")] for i, c in enumerate(SEGMENT_FEATURES)}
+    return labelled.withColumns(original).select(*KEY, *SEGMENT_FEATURES, "cluster", *original)
+
+
 # ---------------------------------------------------------------- regressions on all of 2025
 
 def _full_fit_predictions(spark: SparkSession, data_dir: str, config: regress.ModelConfig) -> DataFrame:
@@ -214,6 +239,50 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(mean).cast("double").alias("mean_prediction"), "n", "mae", "rmse", "r2")
 
 
+# ---------------------------------------------------------------- ridge on rows it has not seen
+
+def _ridge(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the prediction of a ridge model whose encodings and fit come from ``train`` alone."""
+    ridge = regress.LINEAR_GRID[0]
+    fitted = regress.fit_configs(train, [ridge], NUMERIC, CATEGORIES, LABEL, SPEC.seed)
+    return regress.predict(fitted.models[ridge.name], rows, CATEGORIES)
+
+
+def cross_validate_by_household(spark: SparkSession, data_dir: str, out: str | None = None,
+                                folds: int = 5) -> DataFrame:
+    """Every 2025 salary predicted by a ridge model that saw no row of the same household.
+
+    Households are dealt to folds by a seeded hash; rows without a number are one household.  Writes
+    the predictions, and the errors per fold and over all rows (fold NULL) to ``out/metrics``.
+    """
+    out = out or job_path(spark, "cross_validate_by_household", data_dir)
+    fold = F.pmod(seeded_hash(["household_id"], SPEC.seed), F.lit(folds)).cast("int")
+    rows = _written(spark, train_population(spark, data_dir).withColumn("fold", fold),
+                    "cross_validate_by_household", data_dir, "rows")
+    used = [r.fold for r in rows.select("fold").distinct().collect()]
+    parts = [_ridge(rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)) for k in used if len(used) > 1]
+    predicted = reduce(DataFrame.unionByName, parts or [rows.withColumn("prediction", F.lit(None).cast("double"))])
+    predicted.select(*KEY, LABEL, "fold", "prediction").write.mode("overwrite").parquet(f"{out}/predictions")
+    predicted = spark.read.parquet(f"{out}/predictions")
+    whole = diagnostics.regression_metrics(predicted, LABEL).withColumn("fold", F.lit(None).cast("int"))
+    (diagnostics.regression_metrics(predicted, LABEL, by=("fold",)).unionByName(whole)
+     .write.mode("overwrite").parquet(f"{out}/metrics"))
+    return predicted
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors on each wave of a ridge model fitted on all earlier waves."""
+    rows = _written(spark, population(spark, data_dir), "rolling_backtest", data_dir, "rows")
+    when = F.struct("wave_year", "wave_quarter", "period")
+    waves = sorted(tuple(r) for r in rows.select("wave_year", "wave_quarter", "period").distinct().collect())
+    results = []
+    for year, quarter, period in waves[1:]:
+        train = rows.where(when < F.struct(F.lit(year), F.lit(quarter), F.lit(period)))
+        metrics = diagnostics.regression_metrics(_ridge(train, rows.where(F.col("period") == period)), LABEL).first()
+        results.append((period, train.count(), metrics.n, metrics.mae, metrics.rmse, metrics.r2))
+    return spark.createDataFrame(results, "period string, n_train bigint, n bigint, mae double, rmse double, r2 double")
+
+
 # ---------------------------------------------------------------- model selection
 
 def _selection(spark: SparkSession, data_dir: str, job: str):
