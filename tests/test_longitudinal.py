@@ -78,3 +78,10 @@ def test_backtest_trains_on_all_earlier_waves(spark):
     assert all(b.n_train == a.n_train + a.n for a, b in zip(rows, rows[1:]))
     last, direct = rows[-1], models.ridge_holdout_metrics(spark, DATA).first()
     assert (last.n, last.rmse) == (direct.n, pytest.approx(direct.rmse))
+
+
+def test_worker_segments_report_every_sweep(spark, tmp_path):
+    rows = models.segment_workers(spark, DATA, str(tmp_path)).collect()
+    assert [(r.feature_set, r.k) for r in rows] == [(s, k) for s in ("without_salary", "with_salary") for k in (2, 3, 4, 5)]
+    profile = spark.read.parquet(f"{tmp_path}/profile").collect()
+    assert sum(r.n for r in profile) == population.train_population(spark, DATA).count()

@@ -205,3 +205,12 @@ def test_long_identifiers_keep_every_digit(spark):
     df = spark.createDataFrame([("9007199254740993",), ("12.0",), ("1e3",), ("x",), (None,)], "id string")
     got = [r[0] for r in df.select(parse_number(F.col("id"), df.schema["id"].dataType, "bigint")).collect()]
     assert got == [9007199254740993, 12, 1000, None, None]
+
+
+def test_residual_sample_does_not_depend_on_predictions(spark):
+    from wavelens.operators.diagnostics import residual_sample
+
+    rows = spark.range(200).selectExpr("id", "double(id) AS salary", "double(id) + 1 AS prediction")
+    moved = rows.withColumn("prediction", F.col("prediction") + 1e-9)
+    first, second = ({r.salary for r in residual_sample(x, 20).collect()} for x in (rows, moved))
+    assert first == second and len(first) == 20

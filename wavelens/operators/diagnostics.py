@@ -53,9 +53,11 @@ def residual_sample(df: DataFrame, n: int = 5000, seed: int = 42, label: str = "
                     prediction: str = "prediction") -> DataFrame:
     """A bounded seeded sample of (actual, predicted, residual) with plot limits spanning both.
 
-    The limits are computed over the sample itself (at most ``n`` rows).
+    The limits are computed over the sample itself (at most ``n`` rows).  Which rows are taken does
+    not depend on the predictions, whose last digits may differ between two fits.
     """
-    sample = bounded_sample(df.select(label, prediction), n, seed)
+    given = [c for c in df.columns if c not in (prediction, "residual")]
+    sample = bounded_sample(df, n, seed, by=given)
     everything = Window.partitionBy()
     return sample.select(
         label, prediction, (F.col(label) - F.col(prediction)).alias("residual"),

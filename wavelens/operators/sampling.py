@@ -7,19 +7,22 @@ top-k: every task keeps its n smallest hashes and one merge picks the final n.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavelens.functions.hashing import seeded_hash, unit_interval
 
 
-def bounded_sample(df: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
+def bounded_sample(df: DataFrame, n: int = 5000, seed: int = 42,
+                   by: Sequence[str] | None = None) -> DataFrame:
     """Exactly min(n, rows) input rows; all of them when there are at most n.
 
-    Rows are ranked by a seeded hash of their values, ties broken on the values themselves, so
-    no row is taken more often than it occurs.
+    Rows are ranked by a seeded hash of their values, or of the columns ``by`` alone, ties broken on
+    the values themselves, so no row is taken more often than it occurs.
     """
-    cols = df.columns
+    cols = by or df.columns
     return (df.orderBy(seeded_hash(cols, seed), *[F.col(c).asc_nulls_first() for c in cols])
             .limit(n))
 

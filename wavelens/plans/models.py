@@ -111,19 +111,21 @@ def sweep_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.orderBy("k")
 
 
-def _feature_set_scores(rows: DataFrame) -> DataFrame:
+def _feature_set_scores(rows: DataFrame) -> tuple[DataFrame, dict]:
+    """Silhouettes per feature set and k, and the fitted models by (feature set, k)."""
     sets = {"without_salary": SEGMENT_FEATURES, "with_salary": SEGMENT_FEATURES + (LABEL,)}
-    out = None
+    out, models = None, {}
     for name, cols in sets.items():
-        scores, _ = segment.sweep_k(rows, _z(cols), SEGMENT_KS, SPEC.seed)
+        scores, fitted = segment.sweep_k(rows, _z(cols), SEGMENT_KS, SPEC.seed)
         scores = scores.select(F.lit(name).alias("feature_set"), "k", "silhouette")
         out = scores if out is None else out.unionByName(scores)
-    return out.orderBy(F.col("feature_set").desc(), "k")
+        models |= {(name, k): model for k, model in fitted.items()}
+    return out.orderBy(F.col("feature_set").desc(), "k"), models
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means silhouettes for k = 2..5 with and without salary among the features."""
-    return _feature_set_scores(_segment_rows(spark, data_dir, "compare_feature_sets"))
+    return _feature_set_scores(_segment_rows(spark, data_dir, "compare_feature_sets"))[0]
 
 
 def segment_workers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -131,9 +133,8 @@ def segment_workers(spark: SparkSession, data_dir: str, out: str | None = None)
     (without salary) and their profile, written beside it."""
     out = out or job_path(spark, "segment_workers", data_dir)
     rows = _segment_rows(spark, data_dir, "segment_workers")
-    scores = _feature_set_scores(rows)
-    model = segment.fit_kmeans(rows, _z(SEGMENT_FEATURES), 3, SPEC.seed)
-    labelled = segment.assign_clusters(rows, _z(SEGMENT_FEATURES), model).select(
+    scores, fitted = _feature_set_scores(rows)
+    labelled = segment.assign_clusters(rows, _z(SEGMENT_FEATURES), fitted["without_salary", 3]).select(
         *KEY, *SEGMENT_FEATURES, "cluster")
     labelled.write.mode("overwrite").parquet(f"{out}/labels")
     labels = spark.read.parquet(f"{out}/labels")
