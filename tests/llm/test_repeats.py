@@ -16,6 +16,11 @@ def test_suffix_array():
         assert suffix_array(np.array(symbols)).tolist() == sorted(range(n), key=lambda i: symbols[i:])
 
 
+def test_suffix_array_of_millions_of_different_symbols():
+    symbols = np.random.default_rng(14).permutation(3_000_000) + 1
+    assert (suffix_array(symbols) == np.argsort(symbols)).all()
+
+
 def test_removed_bytes(spark):
     rng = random.Random(13)
 

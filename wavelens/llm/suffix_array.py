@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 
@@ -15,6 +17,21 @@ def _order(*keys: np.ndarray) -> np.ndarray:
     return np.lexsort(keys[::-1])
 
 
+def _smaller(ranked: tuple[np.ndarray, ...], others: tuple[np.ndarray, ...]) -> np.ndarray:
+    """How many rows of ``ranked`` come before each row of ``others``; both are sorted, by the first key first.
+
+    Rows are compared as single numbers where those fit 63 bits, and else key by key in a common sort.
+    """
+    widths = [int(max(a.max(initial=0), b.max(initial=0))) + 1 for a, b in zip(ranked, others, strict=True)]
+    if math.prod(widths) >= 1 << 63:
+        order = np.lexsort([np.concatenate(k) for k in zip(others, ranked, strict=True)][::-1])
+        return np.flatnonzero(order < len(others[0])) - np.arange(len(others[0]))
+    a, b = ranked[0], others[0]
+    for width, x, y in zip(widths[1:], ranked[1:], others[1:], strict=True):
+        a, b = a * width + x, b * width + y
+    return np.searchsorted(a, b)
+
+
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of ``symbols`` (positive numbers) in lexicographic order.
 
@@ -46,12 +63,9 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
     rest = np.arange(0, n, 3)
     rest = rest[_order(t[rest], rank[rest + 1])]
-    base = len(rank) + 1
     first, second = sample[sample % 3 == 1], sample[sample % 3 == 2]
-    before = np.searchsorted(t[first] * base + rank[first + 1], t[rest] * base + rank[rest + 1])
-    width = int(t.max()) + 1
-    before += np.searchsorted((t[second] * width + t[second + 1]) * base + rank[second + 2],
-                              (t[rest] * width + t[rest + 1]) * base + rank[rest + 2])
+    before = _smaller((t[first], rank[first + 1]), (t[rest], rank[rest + 1]))
+    before += _smaller((t[second], t[second + 1], rank[second + 2]), (t[rest], t[rest + 1], rank[rest + 2]))
     merged = np.empty(n, np.int64)
     places = before + np.arange(len(rest))
     merged[places] = rest
