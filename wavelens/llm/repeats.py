@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ from wavelens.llm.suffix_array import repeated_starts
 
 LENGTH = 400
 GRAM_STEPS = 5  # anchors are hashes of 2^5 bytes
-# Context bytes sorted together in one suffix array, unless a single group has more.
+# Context bytes sorted together in one suffix array; strings of an anchor with more are counted instead.
 SORT_BYTES = 1 << 20
 
 
@@ -46,36 +46,22 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _repeated_runs(length: int):
-    """Task over rows (anchor, digest, first, context), sorted by anchor: runs of repeated starts."""
+    """Task over rows (anchor, context, bytes) of different contexts, sorted by anchor: runs of starts
+    whose strings occur more than once."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sort(rows: list[tuple]) -> pa.RecordBatch:
-            by_text: dict[tuple, list[int]] = {}
-            for i, row in enumerate(rows):
-                by_text.setdefault((row[0], row[3]), []).append(i)
-            # Equal strings share an anchor, so a context that differs from no other of its anchor
-            # holds no repeats but those of its copies.
-            texts = Counter(anchor for anchor, _ in by_text)
-            keys = sorted(by_text, key=lambda k: texts[k[0]] == 1)
-            several = [k for k in keys if texts[k[0]] > 1]
-            sizes = np.array([len(k[1]) + 1 for k in keys])
-            begins = np.cumsum(sizes) - sizes
-            repeated = np.zeros(sizes.sum(), bool)
-            if several:
-                symbols = np.frombuffer(b"\0".join([k[1] for k in several]) + b"\0", np.uint8).astype(np.int64) + 2
-                symbols[(begins + sizes - 1)[:len(several)]] = 1  # no string goes over a context's end
-                repeated[:len(symbols)] = repeated_starts(symbols, length)
-            out = []
-            for key, at, size in zip(keys, begins, sizes, strict=True):
-                starts = repeated[at:at + size - length]
-                if len(by_text[key]) > 1:
-                    starts[:] = True
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], starts, [0]]).astype(np.int8)))
-                for i in by_text[key]:
-                    out += [(rows[i][1], rows[i][2] + a, rows[i][2] + b) for a, b in edges.reshape(-1, 2).tolist()]
-            digests, lows, highs = zip(*out, strict=True) if out else ((), (), ())
+            symbols = np.frombuffer(b"\0".join([row[2] for row in rows]) + b"\0", np.uint8).astype(np.int64) + 2
+            sizes = np.array([len(row[2]) + 1 for row in rows])
+            ends = np.cumsum(sizes)
+            symbols[ends - 1] = 1
+            inside = np.arange(len(symbols)) < np.repeat(ends - length, sizes)  # no string goes over a context's end
+            repeated = np.concatenate([[False], repeated_starts(symbols, length) & inside, [False]])
+            edges = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2)
+            owner = np.searchsorted(ends, edges[:, 0], "right")
+            edges -= (ends - sizes)[owner, None]
             return pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.binary()), pa.array(lows, pa.int64()), pa.array(highs, pa.int64())],
-                ["digest", "low", "high"])
+                [pa.array([rows[i][1] for i in owner], pa.binary()), pa.array(edges[:, 0].copy(), pa.int64()),
+                 pa.array(edges[:, 1].copy(), pa.int64())], ["context", "low", "high"])
 
         held, size = [], 0
         for batch in batches:
@@ -84,13 +70,31 @@ def _repeated_runs(length: int):
                     yield sort(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[3])
+                size += len(row[2])
         if held:
             yield sort(held)
 
     return runs
 
 
+def _single_strings(length: int):
+    """Task over rows (anchor, context, bytes): the digest of every string and where it starts."""
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_128_digest
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                held = [memoryview(c) for c in part.column(2).to_pylist()]
+                counts = np.array([len(c) - length + 1 for c in held])
+                starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([digest(c[i:i + length]) for c in held for i in range(len(c) - length + 1)], pa.binary()),
+                     part.column(1).take(pa.array(np.repeat(np.arange(len(held)), counts))),
+                     pa.array(starts, pa.int64())], ["string", "context", "low"])
+
+    return strings
+
+
 def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH,
                     column: str = "kept") -> DataFrame:
     """``docs`` with a struct ``column`` that tells what is left without repeated strings.
@@ -99,9 +103,10 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH,
     text or another; texts are UTF-8, null counts as empty, and no string spans two texts.  Fields:
     ``n_bytes``, ``n_removed``, ``n_spans`` and ``rest``, the remaining bytes.
 
-    Strings meet at their anchors: only where an anchor occurs twice are the surrounding bytes sent
-    to a task, which sorts their suffixes and compares neighbours.  Copies of a whole text are
-    repeated throughout and take part once.
+    Strings meet at their anchors.  The bytes around an anchor are its context; equal contexts are
+    repeated throughout and take part once.  Only where an anchor has different contexts are they
+    sent to a task, which sorts their suffixes and compares neighbours.  If they are too many for one
+    task, as around a passage that many texts share, their strings are counted by digest instead.
     """
     digest = F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
     held = docs.select(F.struct("*").alias("row"), digest.alias("digest"),
@@ -109,26 +114,46 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH,
     copies = held.groupBy("digest").agg(F.count("*").alias("copies"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = xxhash.xxh3_128_digest
         for batch in batches:
-            found = [anchors(t.as_py(), length) for t in batch.column(1)]
+            texts = [memoryview(t.as_py()) for t in batch.column(1)]
+            found = [anchors(t, length) for t in texts]
             owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             hashes, first, last = (np.concatenate(x) for x in zip(*found, strict=True)) if found else [[]] * 3
+            contexts = [context(t[a:b + length]) for t, (_, low, high) in zip(texts, found, strict=True)
+                        for a, b in zip(low.tolist(), high.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.asarray(hashes, np.uint64).view(np.int64)), batch.column(0).take(pa.array(owner)),
-                 pa.array(first, pa.int64()), pa.array(last, pa.int64())], ["anchor", "digest", "first", "last"])
+                [pa.array(np.asarray(hashes, np.uint64).view(np.int64)), pa.array(contexts, pa.binary()),
+                 batch.column(0).take(pa.array(owner)), pa.array(first, pa.int64()), pa.array(last, pa.int64())],
+                ["anchor", "context", "digest", "first", "last"])
 
     found = stored(held.select("digest", "bytes").mapInArrow(
-        find, "anchor bigint, digest binary, first bigint, last bigint").distinct())
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = (found.join(shared, "anchor").groupBy("digest")
-              .agg(F.collect_list(F.struct("anchor", "first", "last")).alias("places")))
+        find, "anchor bigint, context binary, digest binary, first bigint, last bigint").distinct())
+    contexts = stored(found.groupBy("anchor", "context").agg(
+        F.count("*").alias("n"), F.min(F.struct("digest", "first", "last")).alias("place")))
+    several = stored(contexts.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1"))
+    places = (contexts.join(several, "anchor").groupBy("place.digest")
+              .agg(F.collect_list(F.struct("anchor", "variants", "context", "place.first", "place.last")).alias("places")))
     once = held.select("digest", "bytes").dropDuplicates(["digest"])
-    contexts = (once.join(places, "digest").select("digest", "bytes", F.explode("places").alias("p"))
-                .select("p.anchor", "digest", "p.first", F.substring(
-                    "bytes", (F.col("p.first") + 1).cast("int"),
-                    (F.col("p.last") - F.col("p.first") + length).cast("int")).alias("context")))
-    runs = (contexts.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(_repeated_runs(length), "digest binary, low bigint, high bigint"))
+    differing = stored(once.join(places, "digest").select("bytes", F.explode("places").alias("p"))
+                       .select("p.anchor", "p.variants", "p.context", F.substring(
+                           "bytes", (F.col("p.first") + 1).cast("int"),
+                           (F.col("p.last") - F.col("p.first") + length).cast("int")).alias("bytes")))
+    crowded = F.col("variants") > SORT_BYTES // (2 * length)  # no context is longer than two strings
+    sorted_runs = (differing.where(~crowded).select("anchor", "context", "bytes")
+                   .repartition("anchor").sortWithinPartitions("anchor")
+                   .mapInArrow(_repeated_runs(length), "context binary, low bigint, high bigint"))
+    strings = stored(differing.where(crowded).select("anchor", "context", "bytes")
+                     .mapInArrow(_single_strings(length), "string binary, context binary, low bigint"))
+    recurring = stored(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"))
+    counted_runs = strings.join(recurring, "string").select("context", "low", (F.col("low") + 1).alias("high"))
+    whole = contexts.where("n > 1").select(
+        "context", F.lit(0).cast("bigint").alias("low"), F.expr("place.last - place.first + 1").alias("high"))
+    repeated = stored(whole.unionByName(sorted_runs).unionByName(counted_runs)
+                      .groupBy("context").agg(F.collect_list(F.struct("low", "high")).alias("runs")))
+    runs = (found.join(repeated, "context").select("digest", "first", F.explode("runs").alias("run"))
+            .select("digest", (F.col("first") + F.col("run.low")).alias("low"),
+                    (F.col("first") + F.col("run.high")).alias("high")))
     marked = stored(copies.join(runs.groupBy("digest").agg(F.collect_list(F.struct("low", "high")).alias("runs")),
                                 "digest", "left").where("copies > 1 OR runs IS NOT NULL"))
 
