@@ -69,6 +69,19 @@ def test_article_is_kept_and_boilerplate_dropped(spark, tmp_path):
     assert {r.rule for r in page_verdicts(spark, str(tmp_path)).collect()} == {None}
 
 
+def test_a_word_in_a_name_does_not_empty_the_page():
+    story = f"<h1>Title</h1><p>{PARAGRAPH}</p>" + f"<p>{PARAGRAPH} {PARAGRAPH}</p>" * 2
+    text = f"Title {PARAGRAPH}" + f" {PARAGRAPH} {PARAGRAPH}" * 2
+    menu = "<div class=sidebar><a href=x>Home</a></div>"
+    assert main_text(f"<div class='content-sidebar-wrap'>{menu}<main><article>{story}</article></main></div>") == text
+    assert main_text(f"<div class='content-sidebar-wrap'>{menu}<article>{story}</article></div>") == text
+    assert main_text(f"<form id=aspnetForm>{menu}<div>{story}</div></form>") == text
+    comments = f"<div class=comments><article class=comment>{story}</article></div>"
+    assert main_text(f"<article>{story}{comments}</article>{comments}") == text
+    sections = f"<h2 id='related-work'>Related work</h2><section id='discussion'><p>{PARAGRAPH}</p></section>"
+    assert main_text(f"<article>{story}{sections}</article>") == f"{text} Related work {PARAGRAPH}"
+
+
 def test_cut_is_minimal():
     rng = random.Random(6)
     for _ in range(200):

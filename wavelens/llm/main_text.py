@@ -18,13 +18,21 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("button datalist head iframe noscript object option script select style svg template "
                    "textarea title video audio canvas".split())
-BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
+BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments "
     "consent cookie cookies copyright disclaimer disqus discussion footer gdpr header legal login masthead menu "
     "modal nav navbar navigation newsletter notice notification overlay pager pagination popup promo "
     "promoted promotion related recommended replies reply respond rail search share sharing sidebar "
     "sidenav signup skip social sponsor sponsored subscribe tags teaser toolbar topbar widget".split())
+# Names that no amount of text speaks against.
+FIRM_WORDS = frozenset("ad ads advert advertisement adverts comment comments consent cookie cookies disqus gdpr replies "
+                       "reply respond".split())
+# Names that sections of an article's own text have too.
+SECTION_WORDS = frozenset("copyright disclaimer discussion legal notice recommended related search social".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words of running text in a region from which on they can outweigh its name.
+PROSE = 50
 CONTENT_WORDS = frozenset("article articlebody content entry main post story text".split())
 NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
@@ -37,7 +45,7 @@ class Block:
     linked: float  # share of its characters inside links
     parent: int
     container: int  # the article, menu or other region it lies in
-    region: int  # 1 in an article, -1 in boilerplate, 0 in neither
+    region: int  # 1 in an article, -1 in boilerplate by its name, -2 by its tag or in an article, 0 in neither
     heading: bool
 
 
@@ -49,6 +57,7 @@ class BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # tag, number, container, region
         self.numbers = 0
+        self.firm: set[int] = set()  # containers whose name always holds
         self.unseen: list[str] = []
         self.in_link = False
         self.parts: list[str] = []
@@ -64,24 +73,37 @@ class BlockReader(HTMLParser):
                                      tag[:1] == "h" and tag[1:].isdigit()))
         self.parts, self.linked = [], 0
 
-    def region_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        """1 or -1 if the element begins an article or boilerplate, else what surrounds it."""
-        outer = self.open[-1][3]
-        if outer < 0 or tag in ("html", "body"):
-            return outer
+    def region_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, int]:
+        """Region and container of a new element: those around it, unless it begins an article or boilerplate."""
+        _, _, container, outer = self.open[-1]
+        if tag == "main":
+            return 1, container if outer > 0 else self.numbers
+        if outer < -1 or tag in ("html", "body"):
+            return outer, container
         if tag in BOILERPLATE_TAGS:
-            return -1
+            return -2, self.numbers
         words = set()
         for name, value in attrs:
             if name in ("class", "id", "role", "itemprop", "aria-label") and value:
                 words.update(w.lower() for w in NAME.findall(value))
         marked = words & BOILERPLATE_WORDS
-        if outer > 0 or tag in ("article", "main"):
+        if outer > 0:
             # The title block of an article is part of it.
-            return -1 if marked - {"header", "text", "tags"} and tag not in ("article", "main") else 1
-        if marked or tag == "header":
-            return -1
-        return 1 if words & CONTENT_WORDS else 0
+            marked -= {"header", "text", "tags"}
+            if tag == "article" or tag in HEADINGS or not (marked or tag == "form"):
+                return 1, container
+            return (-2 if marked - SECTION_WORDS else 0), self.numbers
+        if tag == "article" and (outer == 0 or not marked):
+            return 1, self.numbers
+        if marked or tag in ("header", "form"):
+            if container in self.firm:
+                return outer, container
+            if marked & FIRM_WORDS:
+                self.firm.add(self.numbers)
+            return -1, self.numbers
+        if outer == 0 and words & CONTENT_WORDS:
+            return 1, self.numbers
+        return outer, container
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNSEEN:
@@ -104,8 +126,7 @@ class BlockReader(HTMLParser):
         if self.open[-1][0] == "p" or (tag in ("li", "dd", "dt", "td", "th", "tr") and self.open[-1][0] == tag):
             self.open.pop()
         self.numbers += 1
-        region = self.region_of(tag, attrs)
-        container = self.open[-1][2] if region == self.open[-1][3] else self.numbers
+        region, container = self.region_of(tag, attrs)
         self.open.append((tag, self.numbers, container, region))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -142,6 +163,24 @@ class BlockReader(HTMLParser):
         return self.blocks
 
 
+def outweighed(blocks: list[Block], firm: set[int]) -> set[int]:
+    """Containers with a boilerplate name that hold most of the page's running text.
+
+    One word in the name of a wrapper, or a form around the whole page, says little against that.
+    Where an article has running text, all names hold.
+    """
+    prose: dict[tuple[int, int], int] = {}
+    for block in blocks:
+        words = block.text.count(" ") + 1
+        if block.region > -2 and block.container not in firm and words >= 10 and block.linked <= 0.5:
+            key = block.region, block.container
+            prose[key] = prose.get(key, 0) + words
+    if sum(n for (region, _), n in prose.items() if region > 0) >= PROSE:
+        return set()
+    total = sum(prose.values())
+    return {container for (region, container), n in prose.items() if region == -1 and n >= PROSE and 2 * n > total}
+
+
 def label_costs(block: Block) -> tuple[int, int]:
     """What it costs to call a block boilerplate, and to call it content."""
     words = block.text.count(" ") + 1
@@ -232,7 +271,12 @@ def main_text(html: str | None) -> str:
     """The page's content blocks in order, joined by one space; empty if there are none."""
     if not html:
         return ""
-    blocks = BlockReader().read(html)
+    reader = BlockReader()
+    blocks = reader.read(html)
+    neutral = outweighed(blocks, reader.firm)
+    for block in blocks:
+        if block.container in neutral:
+            block.region = 0
     kept = source_side([label_costs(b) for b in blocks], smoothness(blocks))
     return " ".join(b.text for b, content in zip(blocks, kept, strict=True) if content)
 
