@@ -4,7 +4,7 @@ import itertools
 import random
 
 from wavelens.llm import url_filter
-from wavelens.llm.main_text import extracted, main_text, page_texts, source_side
+from wavelens.llm.main_text import BlockReader, extracted, main_text, page_texts, source_side
 from wavelens.llm.url_filter import DigestArray, page_verdicts, url_verdicts, write_digests
 
 
@@ -82,6 +82,16 @@ def test_a_word_in_a_name_does_not_empty_the_page():
     assert main_text(f"<article>{story}{sections}</article>") == f"{text} Related work {PARAGRAPH}"
 
 
+def test_long_menus_without_end_tags_are_closed():
+    article = f"<article><p>{PARAGRAPH}</p></article>"
+    for items in ("<dl>" + "<dt>a<dd>b" * 300 + "</dl>", "<table>" + "<tr><td>a<td>b" * 300 + "</table>",
+                  "<div>a" * 300, "<ul>" + "<li><div>a" * 300):
+        assert main_text(f"<nav>{items}</nav>{article}") == PARAGRAPH
+    reader = BlockReader()
+    reader.read("<dl>" + "<dt>a<dd><p>b" * 9 + "<dd><table>" + "<tr><td>a<td><table><tr><td>b</table>" * 9)
+    assert [tag for tag, *_ in reader.open] == ["", "dl", "dd", "table", "tr", "td"]
+
+
 def test_cut_is_minimal():
     rng = random.Random(6)
     for _ in range(200):

@@ -34,6 +34,14 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words of running text in a region from which on they can outweigh its name.
 PROSE = 50
 CONTENT_WORDS = frozenset("article articlebody content entry main post story text".split())
+# Elements that end where another of their kind begins, unless that lies in a list or table of its own.
+ENDED_BY = {
+    "li": (("li",), ("ul", "ol", "menu", "dir", "table")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", "table"))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table"))),
+    "tr": (("tr",), ("table",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), ("table",))),
+}
 NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -56,6 +64,7 @@ class BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # tag, number, container, region
+        self.places: dict[str, list[int]] = {tag: [] for tag in BLOCKS}  # where each tag is open
         self.numbers = 0
         self.firm: set[int] = set()  # containers whose name always holds
         self.unseen: list[str] = []
@@ -73,6 +82,15 @@ class BlockReader(HTMLParser):
                                      tag[:1] == "h" and tag[1:].isdigit()))
         self.parts, self.linked = [], 0
 
+    def last(self, tags: tuple[str, ...]) -> int:
+        """Place of the innermost open element with one of the tags, 0 if there is none."""
+        return max(self.places[tag][-1] if self.places[tag] else 0 for tag in tags)
+
+    def leave(self, at: int) -> None:
+        """Ends the open element at a place and all inside it."""
+        while len(self.open) > at:
+            self.places[self.open.pop()[0]].pop()
+
     def region_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, int]:
         """Region and container of a new element: those around it, unless it begins an article or boilerplate."""
         _, _, container, outer = self.open[-1]
@@ -123,10 +141,16 @@ class BlockReader(HTMLParser):
         self.end_block()
         if tag in VOID:
             return
-        if self.open[-1][0] == "p" or (tag in ("li", "dd", "dt", "td", "th", "tr") and self.open[-1][0] == tag):
-            self.open.pop()
+        if self.open[-1][0] == "p":
+            self.leave(len(self.open) - 1)
+        if tag in ENDED_BY:
+            ended, around = ENDED_BY[tag]
+            at = self.last(ended)
+            if at > self.last(around):
+                self.leave(at)
         self.numbers += 1
         region, container = self.region_of(tag, attrs)
+        self.places[tag].append(len(self.open))
         self.open.append((tag, self.numbers, container, region))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -145,10 +169,8 @@ class BlockReader(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
             self.in_link = False
-            for at in range(len(self.open) - 1, max(0, len(self.open) - 200), -1):
-                if self.open[at][0] == tag:
-                    del self.open[at:]
-                    break
+            if self.places[tag]:
+                self.leave(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
