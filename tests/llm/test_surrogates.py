@@ -56,6 +56,19 @@ def test_many_short_addresses_stay_distinct(spark):
     assert len(set(new)) == len(new) and not set(new) & {f"{x}@mail.org" for x in local}
 
 
+def test_secrets_of_any_length(spark):
+    # Made up for the test.
+    secrets = ["hunter2", "x", "***", "it's-me", "eyJhbGci.Oi9" * 30, "k3y-" * 5000]
+    texts = [f'password = "{s}";' for s in secrets] + [f'token: "{secrets[4]}"', 'token = "id"']
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    assert new[7] == texts[7]
+    for i, text in enumerate(texts[:7]):
+        assert new[i] != text and re.fullmatch(r"(password =|token:) \"[^\"]+\";?", new[i])
+    assert [len(new[i]) for i in (0, 4, 5, 6)] == [len(texts[i]) for i in (0, 4, 5, 6)]
+    assert "s-me" not in new[3] and not any(new[4][i:i + 12] in texts[4] for i in range(12, 360))
+
+
 def test_no_python_in_the_plan(spark, capsys):
     replace_personal_data(spark.createDataFrame([("a@b.org",)], "text string").select(F.upper("text").alias("text")),
                           "key").explain()

@@ -25,7 +25,9 @@ CONSONANTS = {"latin": "bdklmnrstv", "cyrillic": "бдклмнрств"}
 NAME_WORD = r"\p{Lu}[\p{L}'’-]*\p{L}"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,}",
-    "secret": r"""(?i:token|secret|password|api[_-]?key)\s{0,3}[=:]\s{0,3}["'][^\s"']{8,200}["']""",
+    # Shorter quoted tokens are words of program code.
+    "secret": r"""(?i:(?:password|secret)\s{0,3}[=:]\s{0,3}|(?:token|api[_-]?key)\s{0,3}[=:]\s{0,3}(?=.[^\s"']{8}))"""
+              r"""(?:"[^\s"]++"|'[^\s']++')""",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -138,7 +140,7 @@ def surrogate(entity: Column, kind: Column, same: Column, attempt: Column, secre
     """The replacement of an entity under a secret key; another ``attempt`` gives another one.
 
     Countries of phone numbers and accounts and top-level domains stay.  From the fourth attempt on,
-    e-mail addresses grow by digits, as short ones have few alternatives.
+    e-mail addresses and secrets grow by digits, as short ones have few alternatives.
     """
     key = F.concat(F.lit(secret), F.lit("\0"), attempt.cast("string"), F.lit("\0"), kind, F.lit("\0"))
     quote = r"""^[^"']*["']"""
@@ -148,6 +150,12 @@ def surrogate(entity: Column, kind: Column, same: Column, attempt: Column, secre
     tail = (F.when(kind == "secret", F.right(entity, F.lit(1)))
             .when(kind == "email", F.regexp_extract(entity, "@.*$", 0)).otherwise(F.lit("")))
 
+    def made_secret(core: Column, digest: Column, more: Column) -> Column:
+        # Drawn in pieces, as the work for one grows with the square of its length.
+        pieces = F.regexp_extract_all(core, F.lit("(?s).{1,64}"), F.lit(0))
+        return F.concat(F.array_join(F.transform(pieces, lambda piece, at: _bound(
+            F.sha2(F.concat(digest, at.cast("string")), 512), lambda own: _reshaped(piece, own))), ""), more)
+
     def made(x: Column) -> Column:
         digest = x["digest"]
         core = entity.substr(F.length(x["head"]) + 1, F.length(entity) - F.length(x["head"]) - F.length(x["tail"]))
@@ -156,6 +164,7 @@ def surrogate(entity: Column, kind: Column, same: Column, attempt: Column, secre
             i == 0, 1 + _number(digest, i) % 223).otherwise(_number(digest, i)).cast("string"))
         return (F.when(kind == "ip", F.array_join(octets, "."))
                 .when(kind == "person", _person(entity, key))
+                .when(kind == "secret", F.concat(x["head"], made_secret(core, digest, more), x["tail"]))
                 .otherwise(_bound(_reshaped(core, digest), lambda new: (
                     F.when(kind == "card", _checked(new, entity))
                     .when(kind == "email", F.concat(new, more, F.lit("@example."),
