@@ -69,6 +69,17 @@ def test_secrets_of_any_length(spark):
     assert "s-me" not in new[3] and not any(new[4][i:i + 12] in texts[4] for i in range(12, 360))
 
 
+def test_phone_numbers_of_many_countries(spark):
+    # Made up for the test.
+    phones = ["+33 1 23 45 67 89", "+31 6 12345678", "+61 2 9374 4000", "+44 (0)20 7946 0958", "+4930123456", "(017) 555-7713",
+              "030/1234567", "01 23 45 67 89", "0171-2345678", "555-123-4567", "1-800-555-1234"]
+    others = ["01.02.2024 10", "2024-01-10 08:30", "1 000 000", "0.12345678", "3.14.15", "+12"]
+    docs = spark.createDataFrame([(x, f"Call {x}, or not.") for x in phones + others], "old string, text string")
+    new = {r.old: r.text for r in replace_personal_data(docs, "key").collect()}
+    assert [x for x in others if new[x] != f"Call {x}, or not."] == []
+    assert [x for x in phones if x in new[x] or shape(new[x]) != shape(f"Call {x}, or not.")] == []
+
+
 def test_no_python_in_the_plan(spark, capsys):
     replace_personal_data(spark.createDataFrame([("a@b.org",)], "text string").select(F.upper("text").alias("text")),
                           "key").explain()

@@ -29,10 +29,14 @@ PATTERNS = {
     "secret": r"""(?i:(?:password|secret)\s{0,3}[=:]\s{0,3}|(?:token|api[_-]?key)\s{0,3}[=:]\s{0,3}(?=.[^\s"']{8}))"""
               r"""(?:"[^\s"]++"|'[^\s']++')""",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\d])",
+    # "+" and 7 to 15 digits; an area code in brackets; a leading 0 that begins no date; groups of 3, 3 and 4.
+    "phone": r"(?<![\d+])\+\d(?:(?:[ ./-]?\(|\)[ ./-]?|[ ./-])?\d){6,14}(?!\d)"
+             r"|(?<!\d)\(\d{2,5}\)(?:[ ./-]?\d){5,10}(?!\d)"
+             r"|(?<![\d+.,/-])0(?!\d[./-]\d\d[./-](?:19|20)\d\d)\d{1,4}[ ./-]\d(?:[ ./-]?\d){5,9}(?!\d)"
+             r"|(?<![\d+.,/-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "person": rf"\b(?:{'|'.join(sum(TITLES.values(), ()))})\.? {NAME_WORD}(?: {NAME_WORD}){{0,2}}",
 }
 
@@ -146,7 +150,7 @@ def surrogate(entity: Column, kind: Column, same: Column, attempt: Column, secre
     quote = r"""^[^"']*["']"""
     head = (F.when(kind == "secret", F.regexp_extract(entity, quote, 0))
             .when(kind.isin("phone", "iban"), F.regexp_extract(
-                entity, r"^\+\d{1,3}(?=[ .-])|^\+\d|^[A-Z]{2}", 0)).otherwise(F.lit("")))
+                entity, r"^\+\d{1,3}(?=[ .-])|^\+\d|^\(?0|^[A-Z]{2}", 0)).otherwise(F.lit("")))
     tail = (F.when(kind == "secret", F.right(entity, F.lit(1)))
             .when(kind == "email", F.regexp_extract(entity, "@.*$", 0)).otherwise(F.lit("")))
 
