@@ -20,9 +20,17 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
-    surplus = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group, with its smallest id; rows without an id stay.
+
+    An id can stand for several texts, so rows are told apart by id and text.
+    """
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", digest.alias("digest")))
+    groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), "key")
+    surplus = groups.where("doc_id != component_id").select("doc_id.*").distinct()
+    kept = (docs.where("doc_id IS NOT NULL").withColumn("digest", digest)
+            .join(surplus, ["doc_id", "digest"], "left_anti").dropDuplicates(["doc_id", "digest"]))
+    return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,15 @@ import corpus_pipeline
 PASSAGE = "the quick benchmark question asks which of these twelve words come first here"
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(12)
+    a, b, c = (" ".join("".join(rng.choices("aeioutnrs", k=5)) for _ in range(60)) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (3, b), (2, c), (2, c), (4, None), (4, None), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (3, b), (2, c), (4, None), (None, b)], key=str)
+
+
 def test_each_decision_takes_effect(spark, tmp_path):
     rng = random.Random(11)
     vocabulary = ["".join(rng.choices("aeioutnrs", k=rng.randint(2, 8))) for _ in range(300)]
