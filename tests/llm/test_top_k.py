@@ -23,5 +23,7 @@ def test_every_query_gets_its_best(spark):
         for q, best in found.items():
             scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
             assert best == [(n + 1, i, -s) for n, (s, i) in enumerate(scores[:10])]
+    twice = table.unionByName(table.where("vec_id = 50"))
+    assert top_k(twice, "id = 50").collect() == top_k(table, "id = 50").collect()
     assert top_k(table.limit(0), "id % 50 = 0").count() == 0
     assert top_k(table.where("vec_id IN (0, 1)"), "id = 0").count() == 1

@@ -99,11 +99,12 @@ def top_k(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vector: str
     candidates, and ties go to the smaller id.  Components count as whole numbers, ``scale`` times
     their value rounded down.  Vectors that are null or hold a null or non-finite component are left
     out; of two different lengths, the shorter counts as filled with zeros.  Scores must stay below
-    2^53.  Every task keeps only its ``k`` best per query, so few rows are shuffled.
+    2^53.  Of query rows that repeat an id, the one with the smallest vector is searched for; as
+    candidates, such rows count one by one.  Every task keeps only its ``k`` best per query, so few rows are shuffled.
     """
     spark = vectors.sparkSession
     rows = whole_vectors(vectors, id_col, vector)
-    queries = rows.where(is_query)
+    queries = rows.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
     blocks = max(1, math.ceil(queries.count() / query_block))
 
     def search(block: int) -> DataFrame:
