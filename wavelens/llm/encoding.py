@@ -24,7 +24,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte: itself where it is
     printable, else the next unused character from 256 on."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -56,7 +56,7 @@ class WordEncoder:
         self._max_words = max_words
         self._words: dict[str, bytes] = {}
 
-        byte_of = {letter: bytes([b]) for b, letter in enumerate(_byte_letters())}
+        byte_of = {letter: bytes([b]) for b, letter in enumerate(byte_letters())}
         vocabulary = steps["model"]["vocab"]
 
         def plain(token: str) -> bytes:
