@@ -84,3 +84,13 @@ def test_no_python_in_the_plan(spark, capsys):
     replace_personal_data(spark.createDataFrame([("a@b.org",)], "text string").select(F.upper("text").alias("text")),
                           "key").explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_long_runs_without_spaces(spark):
+    # Made up for the test: nothing here is an address, but each begins like one.
+    labels = "x@" + "a." * 20_000 + "1"
+    texts = [labels, "1.a." * 10_000, "a" * 100_000 + "@", "jo@" + "sub." * 8 + "mail.org"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    assert (new[1], new[2]) == (texts[1], texts[2])
+    assert new[3].split("@")[0] != "jo"

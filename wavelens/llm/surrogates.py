@@ -24,7 +24,8 @@ CONSONANTS = {"latin": "bdklmnrstv", "cyrillic": "бдклмнрств"}
 
 NAME_WORD = r"\p{Lu}[\p{L}'’-]*\p{L}"
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,}",
+    # At most 64 characters before "@"; the bounds keep the search linear and its stack flat.
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,30}[A-Za-z]{2,63}",
     # Shorter quoted tokens are words of program code.
     "secret": r"""(?i:(?:password|secret)\s{0,3}[=:]\s{0,3}|(?:token|api[_-]?key)\s{0,3}[=:]\s{0,3}(?=.[^\s"']{8}))"""
               r"""(?:"[^\s"]++"|'[^\s']++')""",
