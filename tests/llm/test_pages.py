@@ -104,3 +104,13 @@ def test_cut_is_minimal():
                     + sum(c for a, b, c in edges if side[a] != side[b]))
 
         assert cost(source_side(costs, edges)) == min(map(cost, itertools.product([False, True], repeat=n)))
+
+
+def test_broken_markup_takes_no_text_and_no_time():
+    # Made up for the test.
+    article = "<article><p>A paragraph of ten words or more is what makes an article.</p>{}<p>It ends here.</p></article>"
+    expected = "A paragraph of ten words or more is what makes an article. It ends here."
+    for broken in ("<![ >", "<![1]>", "<![foo[>", "<![if !IE]><![endif]-->", "<![CDATA[ x ]]>", "<!x>"):
+        assert main_text(article.format(broken)) == expected, broken
+    for tail in ("<a ", "<!--", "<![", "</", "<a b=\"", "&"):
+        main_text(article.format("") + tail * 100_000)

@@ -178,13 +178,24 @@ class BlockReader(HTMLParser):
             if self.in_link:
                 self.linked += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Only CDATA is a section; what else begins with ``<![`` is a comment up to the next ``>``."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        return self.parse_bogus_comment(i)
+
     def read(self, html: str) -> list[Block]:
-        self.feed(html)
+        # A tag that the page never ends is no text; searching for its end would start at every "<".
+        end = html.rfind(">") + 1
+        self.feed(html[:end] + OPEN_TAG.split(html[end:], maxsplit=1)[0])
         self.close()
         self.end_block()
         return self.blocks
 
 
+OPEN_TAG = re.compile("<[A-Za-z/!?]")
+
+
 def outweighed(blocks: list[Block], firm: set[int]) -> set[int]:
     """Containers with a boilerplate name that hold most of the page's running text.
 
