@@ -6,7 +6,7 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import regex
@@ -42,9 +42,10 @@ class WordEncoder:
     starts afresh, so it does not grow with the input.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        steps = json.loads(self._tokenizer.to_str())
+    def __init__(self, path: str, max_words: int = 340_000) -> None:
+        self._path = path
+        with open(path, encoding="utf-8") as file:
+            steps = json.load(file)
         kinds = ([x["type"] for x in steps["normalizer"]["normalizers"]]
                  + [x["type"] for x in steps["pre_tokenizer"]["pretokenizers"]])
         end = steps["model"]["end_of_word_suffix"]
@@ -73,6 +74,11 @@ class WordEncoder:
         self._merge = tiktoken.Encoding("words", pat_str="[^\0]+\0", mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """The tokenizer itself, which only words with special tokens or NUL bytes need."""
+        return Tokenizer.from_file(self._path)
+
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers; none for a null or blank text."""
         if not text:
