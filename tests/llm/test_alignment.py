@@ -30,7 +30,7 @@ def test_products_of_sparse_matrices():
         left, right = rng.integers(0, 3, (a, b)), rng.integers(0, 3, (b, c))
         x, y = (alignment.Rows(np.concatenate([[0], np.cumsum((m > 0).sum(axis=1))]), np.nonzero(m)[1], m[m > 0])
                 for m in (left, right))
-        assert (dense(x.times(y, c), c) == left @ right).all()
+        assert (dense(x.times(y), c) == left @ right).all()
         assert (dense(x.transposed(b), a) == left.T).all()
 
 
@@ -84,6 +84,7 @@ def test_report_with_and_without_frequent_pairs(spark, tmp_path, monkeypatch):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     wanted = sorted(expected(rows), key=str)
     monkeypatch.setattr(alignment, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(alignment, "TOKENS_TOGETHER", 50)
     for frequent in (alignment.FREQUENT_PAIRS, 20, 1):
         monkeypatch.setattr(alignment, "FREQUENT_PAIRS", frequent)
         assert sorted(map(tuple, alignment.document_alignment(spark, str(tmp_path)).collect()), key=str) == wanted

@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,9 @@ from wavelens.llm.storage import stored
 # Id pairs that may count as frequent: so many fit into every task's memory.
 FREQUENT_PAIRS = 100_000
 # Bytes of text whose matrices are built together.
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 15
+# Tokens of short texts that are aligned at once.
+TOKENS_TOGETHER = 1 << 17
 
 
 def default_pieces() -> str:
@@ -42,36 +45,41 @@ class Rows:
     def of_runs(cls, sizes: np.ndarray) -> Rows:
         """Row i has a one in each of the next ``sizes[i]`` columns."""
         starts = np.concatenate([[0], np.cumsum(sizes)])
-        return cls(starts, np.arange(starts[-1]), np.ones(starts[-1], np.int64))
+        return cls(starts, np.arange(starts[-1], dtype=np.int32), np.ones(starts[-1], np.int32))
 
     @classmethod
     def of_places(cls, columns: np.ndarray) -> Rows:
         """Row i has a single one, in ``columns[i]``."""
-        return cls(np.arange(len(columns) + 1), columns, np.ones(len(columns), np.int64))
+        return cls(np.arange(len(columns) + 1), columns, np.ones(len(columns), np.int32))
 
     def row_of_entry(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        return np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
 
     def transposed(self, n_columns: int) -> Rows:
+        if len(self.columns) == n_columns and np.array_equal(self.columns, np.arange(n_columns)):
+            return Rows(np.arange(n_columns + 1), self.row_of_entry(), self.values)
         order = np.argsort(self.columns, kind="stable")
         starts = np.concatenate([[0], np.cumsum(np.bincount(self.columns, minlength=n_columns))])
         return Rows(starts, self.row_of_entry()[order], self.values[order])
 
-    def times(self, other: Rows, n_columns: int) -> Rows:
+    def times(self, other: Rows) -> Rows:
         """The product, row by row: row i is the sum of the other's rows at i's columns, times i's values."""
-        sizes = np.diff(other.starts)[self.columns]
-        before = np.cumsum(sizes) - sizes
-        entry = np.repeat(other.starts[self.columns] - before, sizes) + np.arange(sizes.sum())
-        place = np.repeat(self.row_of_entry(), sizes) * n_columns + other.columns[entry]
-        terms = np.repeat(self.values, sizes) * other.values[entry]
-        if np.any(place[1:] < place[:-1]):
-            order = np.argsort(place, kind="stable")
-            place, terms = place[order], terms[order]
-        first = np.flatnonzero(np.concatenate([place[:1] == place[:1], place[1:] != place[:-1]]))
-        sums = np.add.reduceat(terms, first) if len(first) else terms
-        rows, columns = np.divmod(place[first], max(n_columns, 1))
-        starts = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(self.starts) - 1))])
-        return Rows(starts, columns, sums)
+        rows, columns, values = self.row_of_entry(), self.columns, self.values
+        sizes = np.diff(other.starts)
+        there = other.starts[columns]
+        if np.any(sizes != 1):  # entries give as many terms as the other's row has
+            sizes = sizes[columns]
+            term = np.repeat(np.arange(len(sizes)), sizes)
+            there = there[term] + np.arange(len(term)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            rows, values = rows[term], values[term]
+        columns, values = other.columns[there], values * other.values[there]
+        same_row = rows[1:] == rows[:-1]
+        if np.any(same_row & (columns[1:] < columns[:-1])):
+            order = np.lexsort((columns, rows))
+            columns, values = columns[order], values[order]
+        new = np.flatnonzero(np.concatenate([np.ones(len(rows[:1]), bool), ~same_row | (columns[1:] != columns[:-1])]))
+        starts = np.concatenate([[0], np.cumsum(np.bincount(rows[new], minlength=len(self.starts) - 1))])
+        return Rows(starts, columns[new], np.add.reduceat(values, new) if len(new) else values)
 
 
 @dataclass(frozen=True)
@@ -91,15 +99,14 @@ class Alignment:
 
 def align(sizes_a: np.ndarray, sizes_b: np.ndarray) -> Alignment:
     """Aligns two tokenizations of the same bytes, given by the bytes of each token, all at least one."""
-    n_a, n_b = len(sizes_a), len(sizes_b)
     bytes_a, bytes_b = Rows.of_runs(sizes_a), Rows.of_runs(sizes_b)
-    overlaps = bytes_a.times(bytes_b.transposed(bytes_b.starts[-1]), n_b)
+    overlaps = bytes_a.times(bytes_b.transposed(bytes_b.starts[-1]))
     ends_a, ends_b = bytes_a.starts[1:], bytes_b.starts[1:]
     a, b = overlaps.row_of_entry(), overlaps.columns
     together = ends_a[a] == ends_b[b]
     last_a, last_b = a[together], b[together]
     # Links share a group and end it: the product of the tokens' places as last ones of their groups.
-    links = Rows.of_places(last_a).transposed(n_a).times(Rows.of_places(last_b), n_b)
+    links = Rows.of_places(last_a).transposed(len(sizes_a)).times(Rows.of_places(last_b))
     return Alignment(overlaps, Rows.of_runs(np.diff(last_a, prepend=-1)), Rows.of_runs(np.diff(last_b, prepend=-1)), links)
 
 
@@ -143,15 +150,16 @@ class TokenizerPair:
                 return self._id_of_rank[ranks], self._size_of_rank[ranks], pieces, self._size_of_piece[pieces]
         return nothing, nothing, nothing, nothing
 
-    def written(self, a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> str:
-        """The groups of the given numbers of tokens as ``a1,a2|b1;a3|b2,b3``."""
+    def written(self, a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> list[str]:
+        """The ids in order, group by group, each with the mark that follows it: ``1,`` ``2|`` ``1;``."""
         ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
         codes = np.empty(len(a) + len(b), np.int64)
-        for ids, first, ends, others in ((a, 0, ends_a, ends_b - sizes_b), (b, self._first_piece, ends_b, ends_a)):
+        for ids, first, sizes, ends, others in ((a, 0, sizes_a, ends_a, ends_b - sizes_b),
+                                                (b, self._first_piece, sizes_b, ends_b, ends_a)):
             code = first + 2 * ids
             code[ends - 1] += 1
-            codes[np.arange(len(ids)) + np.repeat(others, sizes_a if first == 0 else sizes_b)] = code
-        return "".join(map(self._written.__getitem__, codes.tolist()))[:-1]
+            codes[np.arange(len(ids)) + np.repeat(others, sizes)] = code
+        return list(map(self._written.__getitem__, codes.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -182,6 +190,26 @@ def aligned_groups(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray
     return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (sizes_a, sizes_b, sizes_a, sizes_b)
 
 
+def aligned_columns(pair: TokenizerPair, texts: list[tuple[np.ndarray, ...]]) -> list[pa.Array]:
+    """The columns of ``aligned_tokens`` for texts as ``TokenizerPair.tokens`` gives them."""
+    n_a, n_b = (np.array([len(tokens[k]) for tokens in texts]) for k in (0, 2))
+    a, sizes_a, b, sizes_b = map(np.concatenate, zip(*texts, strict=True))
+    in_a, in_b, left, right = aligned_groups(sizes_a, sizes_b)  # a text's end ends a group
+    text_of_a = np.repeat(np.arange(len(texts)), n_a)
+    n_links = np.bincount(text_of_a[left], minlength=len(texts))
+    n_groups = np.bincount(text_of_a[np.cumsum(in_a) - 1], minlength=len(texts))
+    marks, ends = pair.written(a, b, in_a, in_b), np.cumsum([0, *(n_a + n_b)]).tolist()
+    groups = ["".join(marks[start:stop])[:-1] for start, stop in pairwise(ends)]
+    width_a, width_b = (int(x.max(initial=0)) + 1 for x in (a, b))
+    codes, times = np.unique((text_of_a[left] * width_a + a[left]) * width_b + b[right], return_counts=True)
+    codes, linked_b = np.divmod(codes, width_b)
+    text, linked_a = np.divmod(codes, width_a)
+    links = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in (linked_a, linked_b, times)], ["a", "b", "n"])
+    first = np.searchsorted(text, np.arange(len(texts) + 1))
+    return [*(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, n_links)), pa.array(groups, pa.string()),
+            pa.ListArray.from_arrays(pa.array(first, pa.int32()), links)]
+
+
 def aligned_tokens(docs: DataFrame, id_col: str = "doc_id", text: str = "text", vocabulary: str | None = None,
                    pieces: str | None = None) -> DataFrame:
     """How both tokenizers cut each text, one row per row of ``docs``.
@@ -199,22 +227,15 @@ def aligned_tokens(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(*files)
         for batch in batches:
-            counts, written, links = [], [], []
-            for text in batch.column(1):
-                a, sizes_a, b, sizes_b = pair.tokens(text.as_py())
-                in_a, in_b, left, right = aligned_groups(sizes_a, sizes_b)
-                codes, times = np.unique(a[left] << 32 | b[right], return_counts=True)
-                counts.append((len(a), len(b), len(in_a), len(left)))
-                written.append(pair.written(a, b, in_a, in_b))
-                links.append(np.stack([codes >> 32, codes & 0xFFFFFFFF, times]).astype(np.int32))
-            ends = np.cumsum([0, *(part.shape[1] for part in links)])
-            flat = np.concatenate(links, axis=1) if links else np.zeros((3, 0), np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([c[k] for c in counts], pa.int64()) for k in range(4)),
-                 pa.array(written, pa.string()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                          pa.StructArray.from_arrays([pa.array(x) for x in flat], ["a", "b", "n"]))],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+            start = size = 0
+            tokens = []
+            for row, text in enumerate(batch.column(1), 1):
+                tokens.append(pair.tokens(text.as_py()))
+                size += len(tokens[-1][0])
+                if size >= TOKENS_TOGETHER or row == len(batch):
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[start:row], *aligned_columns(pair, tokens)],
+                                                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+                    start, size, tokens = row, 0, []
 
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text).alias("text")).mapInArrow(rows, schema)
 
