@@ -61,11 +61,11 @@ def linked_interviews(interviews: DataFrame, registry: DataFrame) -> DataFrame:
             .withColumn("salary_change", F.col("salary_to") - F.col("salary_from")))
 
 
-def distinct_households(rows: DataFrame, relative_error: float = 0.004) -> DataFrame:
-    """Approximate distinct non-NULL households per wave (HyperLogLog++, mergeable sketches).
+def distinct_households(rows: DataFrame, log_registers: int = 16) -> DataFrame:
+    """Approximate distinct non-NULL households per wave, from one mergeable sketch each.
 
-    ``relative_error`` is a standard error; five times as much, 2%, is practically never exceeded.
+    With 2^16 registers the standard error is 0.4%; five times as much is practically never exceeded.
     """
-    return (rows.groupBy("period")
-            .agg(F.approx_count_distinct("household_id", relative_error).cast("bigint").alias("households"))
-            .orderBy("period"))
+    sketch = F.hll_sketch_agg("household_id", F.lit(log_registers))
+    return (rows.where("household_id IS NOT NULL").groupBy("period")
+            .agg(F.hll_sketch_estimate(sketch).alias("households")).orderBy("period"))

@@ -27,8 +27,21 @@ def bounded_sample(df: DataFrame, n: int = 5000, seed: int = 42,
             .limit(n))
 
 
+# Copies of one row that are numbered in one array.
+COPIES_TOGETHER = 10_000
+
+
 def train_validation_split(df: DataFrame, validation_share: float = 0.2, seed: int = 42,
                            column: str = "split") -> DataFrame:
-    """Tag each row 'train' or 'validation' by a seeded hash threshold on its values."""
-    u = unit_interval(df.columns, seed)
-    return df.withColumn(column, F.when(u < validation_share, "validation").otherwise("train"))
+    """Tag each row 'train' or 'validation' by a seeded hash threshold on its values.
+
+    Equal rows are counted and numbered, and the number goes into the hash: a row that makes up a third of
+    the table is dealt to both sides like any others.
+    """
+    names = df.columns
+    copies = df.groupBy(*names).agg(F.count("*").alias("_copies"))
+    blocks = copies.withColumn("_block", F.explode(F.expr(f"sequence(0L, (_copies - 1) div {COPIES_TOGETHER})")))
+    rows = blocks.withColumn("_copy", F.explode(F.expr(
+        f"sequence(_block * {COPIES_TOGETHER}, least(_copies, (_block + 1) * {COPIES_TOGETHER}) - 1)")))
+    u = unit_interval([*names, "_copy"], seed)
+    return rows.select(*names, F.when(u < validation_share, "validation").otherwise("train").alias(column))

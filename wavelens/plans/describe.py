@@ -140,7 +140,11 @@ def describe_population(spark: SparkSession, data_dir: str, out: str | None = No
     """
     out = out or job_path(spark, "describe_population", data_dir)
     train_population(spark, data_dir).write.mode("overwrite").parquet(f"{out}/population")
-    pop = spark.read.parquet(f"{out}/population")
+    return describe_rows(spark.read.parquet(f"{out}/population"), out)
+
+
+def describe_rows(pop: DataFrame, out: str) -> DataFrame:
+    """Writes every descriptive report of a stored population under ``out``; returns the numeric summary."""
     reports = {
         "category_distribution": stats.category_distribution(pop, CATEGORIES),
         "median_by_education": stats.median_by_group(pop, "education", "salary"),
@@ -153,4 +157,4 @@ def describe_population(spark: SparkSession, data_dir: str, out: str | None = No
     }
     for name, report in reports.items():
         report.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
-    return spark.read.parquet(f"{out}/numeric_summary")
+    return pop.sparkSession.read.parquet(f"{out}/numeric_summary")

@@ -69,13 +69,16 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- segmentation
 
-def _segment_rows(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """2025 rows complete in the segment features and salary, standardised over those rows."""
+def _scaled_rows(rows: DataFrame) -> DataFrame:
+    """Rows complete in the segment features and salary, standardised over those rows."""
     cols = SEGMENT_FEATURES + (LABEL,)
-    complete = train_population(spark, data_dir).select(*KEY, *cols).na.drop(subset=list(cols))
+    complete = rows.select(*KEY, *cols).na.drop(subset=list(cols))
     # A constant feature has no spread to scale by; as 0 it plays no part in distances.
-    scaled = features.standardize(complete, cols).na.fill(0.0, _z(cols))
-    return _written(spark, scaled, job, data_dir, "segment_rows")
+    return features.standardize(complete, cols).na.fill(0.0, _z(cols))
+
+
+def _segment_rows(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return _written(spark, _scaled_rows(train_population(spark, data_dir)), job, data_dir, "segment_rows")
 
 
 def _z(cols) -> list[str]:
@@ -131,8 +134,14 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_workers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The segmentation report: silhouettes per feature set and k, plus the k = 3 labels
     (without salary) and their profile, written beside it."""
-    out = out or job_path(spark, "segment_workers", data_dir)
-    rows = _segment_rows(spark, data_dir, "segment_workers")
+    return segment_report(train_population(spark, data_dir), out or job_path(spark, "segment_workers", data_dir))
+
+
+def segment_report(population: DataFrame, out: str) -> DataFrame:
+    """Writes silhouettes, labels and profile of the segments of ``population`` under ``out``."""
+    spark = population.sparkSession
+    _scaled_rows(population).write.mode("overwrite").parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
     scores, fitted = _feature_set_scores(rows)
     labelled = segment.assign_clusters(rows, _z(SEGMENT_FEATURES), fitted["without_salary", 3]).select(
         *KEY, *SEGMENT_FEATURES, "cluster")
@@ -286,8 +295,8 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model selection
 
-def _selection(spark: SparkSession, data_dir: str, job: str):
-    split = _written(spark, train_validation_split(spark, data_dir), job, data_dir, "split")
+def _selection(split: DataFrame):
+    """Fits both grids on the train rows of a stored split and compares them on its validation rows."""
     train = split.filter(F.col("split") == "train")
     validation = split.filter(F.col("split") == "validation")
     fitted = regress.fit_configs(train, regress.MODEL_GRID, NUMERIC, CATEGORIES, LABEL, SPEC.seed)
@@ -297,6 +306,10 @@ def _selection(spark: SparkSession, data_dir: str, job: str):
     return fitted, rows, best, train, validation
 
 
+def _split(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return _written(spark, train_validation_split(spark, data_dir), job, data_dir, "split")
+
+
 _BOARD_SCHEMA = ("config string, family string, reg_param double, elastic_net_param double, "
                  "num_trees int, max_depth int, mae double, rmse double, r2 double")
 
@@ -314,7 +327,7 @@ def _board_frame(spark: SparkSession, rows, best=None) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation metrics of every configuration of the linear and forest grids."""
-    _, rows, _, _, _ = _selection(spark, data_dir, "model_leaderboard")
+    _, rows, _, _, _ = _selection(_split(spark, data_dir, "model_leaderboard"))
     return _board_frame(spark, rows)
 
 
@@ -329,7 +342,7 @@ def select_best_model(spark: SparkSession, data_dir: str, out: str | None = None
     The fitted winners are saved under ``out/models`` for the scoring jobs.
     """
     out = out or job_path(spark, "select_best_model", data_dir)
-    fitted, rows, best, _, _ = _selection(spark, data_dir, "select_best_model")
+    fitted, rows, best, _, _ = _selection(_split(spark, data_dir, "select_best_model"))
     _save_selected(fitted, best, f"{out}/models")
     rmse = {r["config"]: r["rmse"] for r in rows}
     return spark.createDataFrame([(family, cfg, rmse[cfg]) for family, cfg in sorted(best.items(), reverse=True)],
@@ -342,14 +355,18 @@ def train_salary_models(spark: SparkSession, data_dir: str, out: str | None = No
     Writes the winners to ``out/models``, the folder that the scoring jobs take, and the mean-baseline
     validation metrics beside it; returns the leaderboard with the selected flag.
     """
-    out = out or job_path(spark, "train_salary_models", data_dir)
-    fitted, rows, best, train, validation = _selection(spark, data_dir, "train_salary_models")
+    return train_models(_split(spark, data_dir, "train_salary_models"), out or job_path(spark, "train_salary_models", data_dir))
+
+
+def train_models(split: DataFrame, out: str) -> DataFrame:
+    """Trains on the train rows of a stored split, saves each family's winner and writes the mean's errors."""
+    fitted, rows, best, train, validation = _selection(split)
     _save_selected(fitted, best, f"{out}/models")
     mean = train.agg(F.avg(LABEL)).first()[0]
     (diagnostics.regression_metrics(validation.withColumn("prediction", F.lit(mean).cast("double")), LABEL)
      .withColumn("mean_prediction", F.lit(mean).cast("double"))
      .write.mode("overwrite").parquet(f"{out}/mean_baseline"))
-    return _board_frame(spark, rows, best)
+    return _board_frame(split.sparkSession, rows, best)
 
 
 # ---------------------------------------------------------------- scoring with saved models
@@ -371,9 +388,9 @@ def score_new_wave(spark: SparkSession, data_dir: str, models_dir: str) -> DataF
         *KEY, LABEL, *[f"prediction_{family}" for family in FAMILIES])
 
 
-def _holdout_predictions(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
-    """Predictions of both saved models on the 2026T1 population, one row per model and person row."""
-    scored = score_rows(holdout_population(spark, data_dir), models_dir)
+def model_predictions(rows: DataFrame, models_dir: str) -> DataFrame:
+    """Predictions and residuals of both saved models, one row per model and row of ``rows``."""
+    scored = score_rows(rows, models_dir)
     by_model = F.array(*[F.struct(F.lit(family).alias("model"), F.col(f"prediction_{family}").alias("prediction"))
                          for family in FAMILIES])
     return diagnostics.add_residuals(scored.select(*SPEC.prepared_columns, F.inline(by_model)), LABEL)
@@ -386,10 +403,10 @@ def _compared(preds: DataFrame) -> DataFrame:
 
 def holdout_comparison(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
     """MAE, RMSE and R^2 of both saved models on the 2026T1 wave."""
-    return _compared(_holdout_predictions(spark, data_dir, models_dir))
+    return _compared(model_predictions(holdout_population(spark, data_dir), models_dir))
 
 
-def _error_by_groupings(preds: DataFrame) -> DataFrame:
+def error_by_groupings(preds: DataFrame) -> DataFrame:
     tagged = preds.select("model", "residual", F.inline(F.array(
         F.struct(F.lit("education").alias("grouping"), F.col("education").alias("group")),
         F.struct(F.lit("domain").alias("grouping"), F.col("domain").alias("group")))))
@@ -398,7 +415,7 @@ def _error_by_groupings(preds: DataFrame) -> DataFrame:
 
 def holdout_error_by_group(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
     """Errors of both saved models on 2026T1 by education and by domain."""
-    return _error_by_groupings(_holdout_predictions(spark, data_dir, models_dir))
+    return error_by_groupings(model_predictions(holdout_population(spark, data_dir), models_dir))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, models_dir: str, out: str | None = None) -> DataFrame:
@@ -408,9 +425,9 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, models_dir: str, out: s
     salary quantiles and a bounded residual sample beside the comparison.
     """
     out = out or job_path(spark, "evaluate_holdout", data_dir)
-    preds = _written(spark, _holdout_predictions(spark, data_dir, models_dir),
+    preds = _written(spark, model_predictions(holdout_population(spark, data_dir), models_dir),
                      "evaluate_holdout", data_dir, "predictions")
-    _error_by_groupings(preds).write.mode("overwrite").parquet(f"{out}/error_by_group")
+    error_by_groupings(preds).write.mode("overwrite").parquet(f"{out}/error_by_group")
     for family in FAMILIES:
         mine = preds.filter(F.col("model") == family)
         diagnostics.tail_bias(mine, LABEL).write.mode("overwrite").parquet(f"{out}/tail_bias/{family}")

@@ -12,6 +12,7 @@ from wavelens.operators import population as pop
 from wavelens.operators.validate import validated_rows
 from wavelens.session import job_path
 from wavelens.sources import ingest as ing
+from wavelens.sources.store import KEPT, stored_rows
 from wavelens.sources.tables import SurveyTables, write_parquet
 from wavelens.spec import LABOUR_SURVEY
 
@@ -27,7 +28,14 @@ def tables(spark: SparkSession, data_dir: str, with_labels: bool = False) -> Sur
 
 
 def harmonised(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
-    """Harmonised rows of every accepted delivery (the ingested table, unwritten)."""
+    """Harmonised rows of every accepted delivery, from the session's stored table.
+
+    Raw columns that the stored table lacks are parsed from the raw files.
+    """
+    names = [name for _, name in extra]
+    stored = stored_rows(spark, data_dir)
+    if set(extra) <= set(KEPT) and set(names) <= set(stored.columns):
+        return stored.select(*SPEC.harmonised_columns, *names)
     return ing.ingest_waves(tables(spark, data_dir), SPEC, extra)
 
 
