@@ -9,14 +9,18 @@ files) and lets every fit re-scan cheap columnar data.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wavelens.functions.hashing import seeded_hash
+from wavelens.functions.parse import normalize_code
 from wavelens.operators import diagnostics, features, regress, sampling, segment
+from wavelens.operators.moments import Moments, errors_of_models, group_moments, linear_prediction
 from wavelens.operators.stats import quantile_table
 from wavelens.plans.population import SPEC, holdout_population, population, train_population
 from wavelens.session import job_path
@@ -251,28 +255,29 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ridge on rows it has not seen
 
-def _ridge(train: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows`` with the prediction of a ridge model whose encodings and fit come from ``train`` alone."""
-    ridge = regress.LINEAR_GRID[0]
-    fitted = regress.fit_configs(train, [ridge], NUMERIC, CATEGORIES, LABEL, SPEC.seed)
-    return regress.predict(fitted.models[ridge.name], rows, CATEGORIES)
+def _sums(rows: DataFrame, by: tuple[str, ...]) -> dict[tuple, Moments]:
+    return group_moments(rows, NUMERIC, CATEGORIES, LABEL, by)
 
 
 def cross_validate_by_household(spark: SparkSession, data_dir: str, out: str | None = None,
                                 folds: int = 5) -> DataFrame:
     """Every 2025 salary predicted by a ridge model that saw no row of the same household.
 
-    Households are dealt to folds by a seeded hash; rows without a number are one household.  Writes
-    the predictions, and the errors per fold and over all rows (fold NULL) to ``out/metrics``.
+    Households are dealt to folds by a seeded hash; rows without a number are one household.  A fold's
+    model comes from the sums of all rows less its own.  Writes the predictions, and the errors per fold
+    and over all rows (fold NULL) to ``out/metrics``.
     """
     out = out or job_path(spark, "cross_validate_by_household", data_dir)
     fold = F.pmod(seeded_hash(["household_id"], SPEC.seed), F.lit(folds)).cast("int")
-    rows = _written(spark, train_population(spark, data_dir).withColumn("fold", fold),
-                    "cross_validate_by_household", data_dir, "rows")
-    used = [r.fold for r in rows.select("fold").distinct().collect()]
-    parts = [_ridge(rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)) for k in used if len(used) > 1]
-    predicted = reduce(DataFrame.unionByName, parts or [rows.withColumn("prediction", F.lit(None).cast("double"))])
-    predicted.select(*KEY, LABEL, "fold", "prediction").write.mode("overwrite").parquet(f"{out}/predictions")
+    rows = train_population(spark, data_dir).withColumn("fold", fold)
+    sums = _sums(rows, ("fold",))
+    prediction = F.lit(None).cast("double")
+    if len(sums) > 1:
+        whole = reduce(Moments.__add__, sums.values())
+        for (k,), own in sums.items():
+            prediction = F.when(F.col("fold") == k, linear_prediction(own.design, (whole - own).ridge())).otherwise(prediction)
+    (rows.select(*KEY, LABEL, "fold", prediction.alias("prediction"))
+     .write.mode("overwrite").parquet(f"{out}/predictions"))
     predicted = spark.read.parquet(f"{out}/predictions")
     whole = diagnostics.regression_metrics(predicted, LABEL).withColumn("fold", F.lit(None).cast("int"))
     (diagnostics.regression_metrics(predicted, LABEL, by=("fold",)).unionByName(whole)
@@ -281,16 +286,58 @@ def cross_validate_by_household(spark: SparkSession, data_dir: str, out: str | N
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors on each wave of a ridge model fitted on all earlier waves."""
-    rows = _written(spark, population(spark, data_dir), "rolling_backtest", data_dir, "rows")
-    when = F.struct("wave_year", "wave_quarter", "period")
-    waves = sorted(tuple(r) for r in rows.select("wave_year", "wave_quarter", "period").distinct().collect())
-    results = []
-    for year, quarter, period in waves[1:]:
-        train = rows.where(when < F.struct(F.lit(year), F.lit(quarter), F.lit(period)))
-        metrics = diagnostics.regression_metrics(_ridge(train, rows.where(F.col("period") == period)), LABEL).first()
-        results.append((period, train.count(), metrics.n, metrics.mae, metrics.rmse, metrics.r2))
-    return spark.createDataFrame(results, "period string, n_train bigint, n bigint, mae double, rmse double, r2 double")
+    """Errors on each wave of a ridge model fitted on all earlier waves, whose sums are added up wave by wave."""
+    when = ("wave_year", "wave_quarter", "period")
+    rows = population(spark, data_dir)
+    waves = sorted(_sums(rows, when).items())
+    sizes, prediction, known = [], F.lit(None).cast("double"), None
+    for (*_, period), sums in waves:
+        if known:
+            sizes.append((period, known.n))
+            prediction = F.when(F.col("period") == period, linear_prediction(sums.design, known.ridge())).otherwise(prediction)
+        known = known + sums if known else sums
+    trained = spark.createDataFrame(sizes, "period string, n_train bigint")
+    predicted = rows.withColumn("prediction", prediction).where("prediction IS NOT NULL")
+    return (diagnostics.regression_metrics(predicted, LABEL, by=("period",)).join(F.broadcast(trained), "period")
+            .select("period", "n_train", "n", "mae", "rmse", "r2").orderBy("period"))
+
+
+def compare_predictor_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors on 2026T1 of the ridge model with every combination of the predictors.
+
+    All models come from one set of sums over the 2025 rows and score the new wave in one pass.
+    """
+    predictors = NUMERIC + CATEGORIES
+    sums = _sums(train_population(spark, data_dir), ()).get(())
+    subsets = [c for k in range(1, len(predictors) + 1) for c in combinations(predictors, k)]
+    models = {"+".join(c): sums.ridge(c) for c in subsets} if sums else {}
+    schema = "predictors string, n_predictors int, mae double, rmse double, r2 double"
+    if not models:
+        return spark.createDataFrame([], schema)
+    errors = errors_of_models(holdout_population(spark, data_dir), LABEL, sums.design, models)
+    return (errors.select(F.col("model").alias("predictors"), F.size(F.split("model", r"\+")).alias("n_predictors"),
+                          "mae", "rmse", "r2").orderBy("n_predictors", "predictors"))
+
+
+def wage_gap_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wave's gap between the mean salaries of sex codes 1 and 2, and what each predictor explains of it.
+
+    A predictor explains its difference in means times the coefficients of a ridge model of code 1.
+    """
+    sex = normalize_code(F.col("sex"), StringType())
+    rows = (population(spark, data_dir, extra=(("P02A02", "sex"),)).withColumn("sex", sex).where("sex IN ('1', '2')"))
+    sums = _sums(rows, ("period", "sex"))
+    out = []
+    for period in sorted({p for p, _ in sums}):
+        first, second = sums.get((period, "1")), sums.get((period, "2"))
+        if first and second:
+            *features, gap = first.means - second.means
+            parts = first.ridge()[1:] * features
+            amounts = {name: sum(x for n, x in zip(first.design.features, parts, strict=True) if n == name)
+                       for name in NUMERIC + CATEGORIES}
+            amounts |= {"gap": gap, "unexplained": gap - sum(amounts.values())}
+            out += [(period, name, float(amount)) for name, amount in amounts.items()]
+    return spark.createDataFrame(out, "period string, component string, amount double").orderBy("period", "component")
 
 
 # ---------------------------------------------------------------- model selection
