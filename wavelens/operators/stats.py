@@ -8,7 +8,7 @@ exact on request (one counter per distinct value).  Histograms and densities use
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,3 +172,25 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     return (grid.join(F.broadcast(sums), "point", "left")
             .select("point", "salary", (F.coalesce(F.col("k"), F.lit(0.0)) / F.lit(norm)).alias("density"))
             .orderBy("point"))
+
+
+def ranked_values(df: DataFrame, group: str, value: str, ranks: Mapping[object, Sequence[int]]) -> dict[object, list[float]]:
+    """The values at the given ranks (from 1, by rising value) of each listed group, NULL being one.
+
+    Values are counted per unit interval first.  Only the intervals that hold a wanted rank are then looked
+    through, so no group is sorted as a whole.
+    """
+    interval = F.floor(value).alias("interval")
+    up_to = Window.partitionBy(group).orderBy("interval").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = df.groupBy(group, interval).agg(F.count("*").alias("n")).withColumn("up_to", F.sum("n").over(up_to))
+    schema = df.select(F.col(group).alias("wanted")).schema.add("rank", "long")
+    wanted = df.sparkSession.createDataFrame([(g, r) for g, rs in ranks.items() for r in rs], schema)
+    places = (counts.join(F.broadcast(wanted), F.col(group).eqNullSafe(F.col("wanted")))
+              .where("rank > up_to - n AND rank <= up_to")
+              .select("wanted", "rank", F.col("interval").alias("place"), (F.col("up_to") - F.col("n")).alias("before")))
+    inside = Window.partitionBy("wanted", "rank").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = (df.join(F.broadcast(places), F.col(group).eqNullSafe(F.col("wanted")) & (F.floor(value) == F.col("place")))
+            .groupBy("wanted", "rank", "before", value).agg(F.count("*").alias("n"))
+            .withColumn("up_to", F.col("before") + F.sum("n").over(inside)).where("rank > up_to - n AND rank <= up_to"))
+    found = {(r.wanted, r["rank"]): r[value] for r in near.collect()}
+    return {g: [found[g, r] for r in rs] for g, rs in ranks.items()}

@@ -21,7 +21,7 @@ SPEC = LABOUR_SURVEY
 NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -30,7 +30,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _ingest_files(tables: SurveyTables, files: DataFrame) -> DataFrame:
+def ingest_files(tables: SurveyTables, files: DataFrame) -> DataFrame:
     """Harmonised rows of the listed deliveries; the raw rows of others are not parsed."""
     return ing.ingest_waves(tables.rows_of(files), SPEC)
 
@@ -44,9 +44,9 @@ def resume_ingest(spark: SparkSession, tables: SurveyTables, table: str) -> Data
     files of the other periods are appended.  Once complete, a further run writes nothing.
     """
     accepted = accepted_files(tables.files, tables.registry)
-    existing = _read_or_none(spark, table)
+    existing = read_or_none(spark, table)
     if existing is None:
-        _ingest_files(tables, accepted).write.partitionBy("period").mode("append").parquet(table)
+        ingest_files(tables, accepted).write.partitionBy("period").mode("append").parquet(table)
         return ing.read_harmonised(spark, table, SPEC)
     stored = existing.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("stored"))
     expected = rows_per_file(tables.sources).withColumnRenamed("source_file", "file_name")
@@ -58,9 +58,9 @@ def resume_ingest(spark: SparkSession, tables: SurveyTables, table: str) -> Data
     absent = [w.period for w in waves if not w.damaged]
     if absent:
         missing = accepted.where(F.col("period").isin(absent)).join(stored, "file_name", "left_anti")
-        _ingest_files(tables, missing).write.mode("append").partitionBy("period").parquet(table)
+        ingest_files(tables, missing).write.mode("append").partitionBy("period").parquet(table)
     if damaged:
-        (_ingest_files(tables, accepted.where(F.col("period").isin(damaged)))
+        (ingest_files(tables, accepted.where(F.col("period").isin(damaged)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(table))
     return ing.read_harmonised(spark, table, SPEC)
 
@@ -81,12 +81,12 @@ def refresh_late_wave(spark: SparkSession, tables: SurveyTables, table: str, led
     overwrite, so other periods' files are not touched.  The ledger then records the new files.
     """
     accepted = accepted_files(tables.files, tables.registry)
-    done = _read_or_none(spark, ledger)
+    done = read_or_none(spark, ledger)
     new = accepted if done is None else accepted.join(done.select("file_name"), "file_name", "left_anti")
     # One row per wave with new files: bounded by the registry, which never grows.
     periods = [r["period"] for r in new.select("period").distinct().collect()]
     if periods:
-        changed = _ingest_files(tables, accepted.where(F.col("period").isin(periods)))
+        changed = ingest_files(tables, accepted.where(F.col("period").isin(periods)))
         rows = pop.filter_population(validated_rows(changed, SPEC), SPEC)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period").parquet(table))
