@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wavelens.operators.linkage import link_mistyped
 from wavelens.operators.panel import linked_interviews, person_interviews
 from wavelens.operators.population import passes_all
 from wavelens.plans.population import SPEC, tables, validated, written
@@ -74,3 +75,15 @@ def population_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.try_divide(F.sum(F.col("earners") * F.col("salary")), F.sum("earners")).alias("mean_salary"),
                  F.min(F.when(F.col("reached"), F.col("salary"))).alias("median_salary"))
             .orderBy("period", "domain"))
+
+
+def relink_households(rows: DataFrame, earlier: DataFrame, out: str) -> DataFrame:
+    """``rows`` of a new wave with the household number under which the person was interviewed ``earlier``.
+
+    Some household numbers of the new wave have two neighbouring digits swapped.  Municipality, sex, education and age
+    tell who is who.  ``linked_household_id`` is NULL for persons without an earlier interview.
+    """
+    write_parquet(rows.withColumn("row", F.monotonically_increasing_id()), f"{out}/new_rows")
+    rows = rows.sparkSession.read.parquet(f"{out}/new_rows")
+    links = link_mistyped(rows, earlier, "row", ("municipality", "sex", "education"), growing=("age",))
+    return rows.join(links, "row", "left").drop("row")
