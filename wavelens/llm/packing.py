@@ -18,26 +18,29 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 # Pieces held at once while packing: enough lengths to fill nearly every sequence exactly.
 POOL_PIECES = 50_000
+# Texts whose pieces are handed on at once.
+TEXTS_TOGETHER = 1000
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                  tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS,
-                 end_id: int = END_OF_DOCUMENT) -> DataFrame:
+                 end_id: int = END_OF_DOCUMENT, with_ids: bool = False) -> DataFrame:
     """Documents as ids, cut into pieces of ``capacity`` and a shorter last one.
 
     Every document ends with ``end_id``, so a null or empty text is one piece of length 1.  Columns:
-    the id, ``start``, ``length``, ``ids_crc32`` (of the piece's little-endian 32-bit ids) and
-    ``doc_tokens``.
+    the id, ``start``, ``length``, ``ids_crc32`` (of the piece's little-endian 32-bit ids),
+    ``doc_tokens`` and, if wanted, those ``ids``.  Repeated rows are documents of their own.
     """
     path = tokenizer or default_tokenizer()
     end = end_id.to_bytes(4, "little")
     id_type = docs.schema[id_col].dataType.simpleString()
-    schema = (f"doc_id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
+    schema = (f"doc_id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+              + ", ids binary" * with_ids)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(path).encode
-        for batch in batches:
-            rows, starts, lengths, sums, totals = [], [], [], [], []
+        for batch in (b.slice(at, TEXTS_TOGETHER) for b in batches for at in range(0, b.num_rows, TEXTS_TOGETHER)):
+            rows, starts, lengths, sums, totals, kept = [], [], [], [], [], []
             for row, value in enumerate(batch.column(1)):
                 ids = encode(value.as_py()) + end
                 for at in range(0, len(ids), 4 * capacity):
@@ -47,10 +50,13 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                     lengths.append(len(piece) // 4)
                     sums.append(zlib.crc32(piece))
                     totals.append(len(ids) // 4)
+                    if with_ids:
+                        kept.append(piece)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())),
-                 *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals))],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                 *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals)),
+                 *([pa.array(kept, pa.binary())] if with_ids else [])],
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids])
 
     return docs.select(F.col(id_col), F.col(text)).mapInArrow(pieces, schema)
 
