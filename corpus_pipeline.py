@@ -6,7 +6,7 @@ next one starts, so a failed stage can be run again by itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelens.llm import decontamination, packing, simhash, surrogates, toxicity
@@ -14,7 +14,10 @@ from wavelens.llm.storage import stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier, trained on the labelled ones, does not reject."""
+    """Documents that the toxicity classifier, trained on the labelled ones, does not reject.
+
+    Repeated rows share their text's fate; a null text counts as an empty one.
+    """
     model = toxicity.train(toxicity.training_rows(spark, sf_dir))
     return docs.where(toxicity.toxicity(F.col("text"), model, spark) < toxicity.THRESHOLD)
 
@@ -28,34 +31,41 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", digest.alias("digest")))
     groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), "key")
     surplus = groups.where("doc_id != component_id").select("doc_id.*").distinct()
-    kept = (docs.where("doc_id IS NOT NULL").withColumn("digest", digest)
+    kept = (docs.where("doc_id IS NOT NULL").select(F.struct("*").alias("doc"), "doc_id", digest.alias("digest"))
             .join(surplus, ["doc_id", "digest"], "left_anti").dropDuplicates(["doc_id", "digest"]))
-    return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    return kept.select("doc.*").unionByName(docs.where("doc_id IS NULL"))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with benchmark passages cut out; those that have no other words go."""
-    marked = decontamination.mark_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return with_text(marked.where("size(marks.items) = 0 OR marks.n_words > aggregate("
-                                  "arrays_zip(marks.starts, marks.ends), 0L, (n, s) -> n + s.ends - s.starts)"),
-                     F.coalesce("marks.cleaned", "text"), docs.columns)
+    """Documents with benchmark passages cut out; those that have no other words go.
+
+    Null and empty texts have no passages and stay, as do repeated rows.
+    """
+    held = docs.select(F.struct("*").alias("doc"), "text")
+    marked = decontamination.mark_benchmark(held, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    kept = marked.where("size(marks.items) = 0 OR marks.n_words > aggregate("
+                        "arrays_zip(marks.starts, marks.ends), 0L, (n, s) -> n + s.ends - s.starts)")
+    new = F.coalesce("marks.cleaned", "text")
+    fields = {"text": new, "n_chars": F.length(new).cast("bigint")}
+    return kept.select(*(fields.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data and secrets replaced by surrogates."""
-    return with_text(surrogates.replace_personal_data(docs, surrogates.session_key(spark)),
-                     F.col("text"), docs.columns)
+    """All documents, null texts and repeated rows included, with surrogates for personal data and secrets."""
+    new = surrogates.replace_personal_data(docs, surrogates.session_key(spark))
+    return new.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else new
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces in training sequences of at most 4096 tokens."""
-    return packing.pack_pieces(packing.token_pieces(docs))
-
+    """The documents' pieces in training sequences of at most 4096 tokens.
 
-def with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """``columns`` of ``docs`` with a new text and its length in ``n_chars``."""
-    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
-    return docs.select(*(new.get(c, F.col(c)).alias(c) for c in columns))
+    ``ids`` holds a piece's token ids, four little-endian bytes each: those of one ``sequence_id``, joined by
+    ``offset``, are what a model reads.  A null or empty text is a piece with the end token alone.  Only
+    the lengths are dealt with while packing; the ids join at the end.
+    """
+    pieces = stored(packing.token_pieces(docs, with_ids=True).withColumn("piece", F.monotonically_increasing_id()))
+    places = packing.pack_pieces(pieces.drop("ids"))
+    return places.join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 STAGES = [
