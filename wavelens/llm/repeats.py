@@ -17,7 +17,9 @@ from wavelens.llm.suffix_array import repeated_starts
 LENGTH = 400
 GRAM_STEPS = 5  # anchors are hashes of 2^5 bytes
 # Context bytes sorted together in one suffix array; an anchor with more is split.
-SORT_BYTES = 1 << 20
+SORT_BYTES = 1 << 18
+# Small anchors are sorted together up to this size, which fits a processor's cache.
+TOGETHER_BYTES = 1 << 16
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, ...]:
@@ -66,7 +68,7 @@ def _repeated_runs(length: int):
         held, size = [], 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size > SORT_BYTES and row[0] != held[-1][0]:
+                if size > TOGETHER_BYTES and row[0] != held[-1][0]:
                     yield sort(held)
                     held, size = [], 0
                 held.append(row)
