@@ -59,6 +59,7 @@ def test_passage_of_many_texts_is_not_sorted_in_one_task(spark, monkeypatch):
 
     monkeypatch.setattr(repeats, "repeated_starts", bounded)
     monkeypatch.setattr(repeats, "SORT_BYTES", 2000)
+    monkeypatch.setattr(repeats, "TOGETHER_BYTES", 2000)
     rng = random.Random(15)
 
     def letters(n):
