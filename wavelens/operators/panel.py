@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,11 +54,39 @@ def linked_interviews(interviews: DataFrame, registry: DataFrame) -> DataFrame:
     pairs = (interviews.join(F.broadcast(waves), "period")
              .select("household_id", "person_id", current.alias("a"), F.lead(current).over(person).alias("b"))
              .where("b.wave = a.wave + 1 AND NOT a.conflict AND NOT b.conflict"))
-    changes = [F.col(f"{side}.answers.{c}").alias(f"{c}_{when}") for c in ("employed", "job_category", "salary")
-               for side, when in (("a", "from"), ("b", "to"))]
-    return (pairs.select("household_id", "person_id", F.col("a.period").alias("period_from"),
-                         F.col("b.period").alias("period_to"), *changes)
-            .withColumn("salary_change", F.col("salary_to") - F.col("salary_from")))
+    return pairs.select("household_id", "person_id", F.col("a.period").alias("period_from"),
+                        F.col("b.period").alias("period_to"), *_changes("a.answers", "b.answers"))
+
+
+def _changes(earlier: str, later: str) -> list[Column]:
+    """Both sides of each answer, and the change of the salary."""
+    both = [F.col(f"{side}.{c}").alias(f"{c}_{when}") for c in ("employed", "job_category", "salary")
+            for side, when in ((earlier, "from"), (later, "to"))]
+    return [*both, (F.col(f"{later}.salary") - F.col(f"{earlier}.salary")).alias("salary_change")]
+
+
+def link_states(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """What ``rows`` say about each person's step from one registered wave to the next.
+
+    Each row counts for two steps: from its wave and to it.  A step keeps the smallest and largest answers of
+    either side, so rows may come in any order, in parts or twice, and ``rows`` may be a stream.
+    """
+    order = Window.orderBy("wave_year", "wave_quarter", "period")
+    waves = registry.select("period", "wave_year", "wave_quarter").dropDuplicates(["period"])
+    steps = waves.select(F.col("period").alias("period_from"), F.lead("period").over(order).alias("period_to"))
+    sides = (steps.where("period_to IS NOT NULL")
+             .select(F.explode(F.array("period_from", "period_to")).alias("period"), "period_from", "period_to"))
+    answers = F.struct("employed", "job_category", "salary")
+    bounds = [bound(F.when(F.col("period") == F.col(f"period_{when}"), answers)).alias(f"{name}_{when}")
+              for when in ("from", "to") for name, bound in (("least", F.min), ("most", F.max))]
+    return (rows.where("household_id IS NOT NULL AND person_id IS NOT NULL").join(F.broadcast(sides), "period")
+            .groupBy("household_id", "person_id", "period_from", "period_to").agg(*bounds))
+
+
+def links_of_states(states: DataFrame) -> DataFrame:
+    """The links among ``states``: steps with an interview on both sides and no conflict on either."""
+    return (states.where("least_from = most_from AND least_to = most_to")
+            .select("household_id", "person_id", "period_from", "period_to", *_changes("least_from", "least_to")))
 
 
 def distinct_households(rows: DataFrame, log_registers: int = 16) -> DataFrame:

@@ -6,8 +6,8 @@ per distinct file, so the state grows with deliveries, never with rows) and clas
 static registry.  Only log entries stream: each micro-batch then reads the raw rows of its own files.
 
 Restarts are exactly once: the de-duplication state lives in the checkpoint, and every micro-batch
-writes to a folder of its own, which a replayed batch overwrites.  Totals are rebuilt from those
-folders.
+writes to a folder of its own, which a replayed batch overwrites.  Running totals add a batch to the
+totals that the batch before it left, so the work of a batch does not grow with the log.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelens.operators import population as pop
+from wavelens.operators.panel import link_states, links_of_states
 from wavelens.operators.validate import validated_rows
 from wavelens.sources.ingest import harmonised_rows
 from wavelens.sources.manifest import file_format, registry_periods, rows_per_file
@@ -44,8 +45,9 @@ def classified_deliveries(log: DataFrame, registry: DataFrame) -> DataFrame:
                         .when(F.col("wave_year").isNull(), "unknown_period").otherwise("accepted")))
 
 
-def _run(deliveries: DataFrame, write_batch, checkpoint: str, available_now: bool):
-    writer = deliveries.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+def _run(deliveries: DataFrame, write_batch, checkpoint: str, available_now: bool, mode: str = "append"):
+    writer = (deliveries.writeStream.outputMode(mode).foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()
     if available_now:
@@ -66,13 +68,26 @@ def _held(write_batch):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if not batch.isEmpty():
-                write_batch(batch, batch_id)
+            write_batch(batch, batch_id)
         finally:
             batch.unpersist()
     return write
 
 
+def _add_to_totals(added: DataFrame, key: str, out: str, batch_id: int) -> DataFrame:
+    """Totals of ``n`` per ``key`` after this batch, written beside those of the batches before.
+
+    Batches are numbered from 0 without gaps.  A replayed batch starts again from the totals before it.
+    """
+    spark = added.sparkSession
+    if batch_id > 0:
+        added = added.unionByName(spark.read.parquet(f"{out}/totals/batch={batch_id - 1}"))
+    path = f"{out}/totals/batch={batch_id}"
+    (added.groupBy(key).agg(F.sum("n").cast("bigint").alias("n"))
+     .coalesce(1).write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)
+
+
 def stream_ingest(spark: SparkSession, tables: SurveyTables, landing: str, out: str, checkpoint: str,
                   spec: SurveySpec = LABOUR_SURVEY, files_per_trigger: int | None = None,
                   available_now: bool = True):
@@ -98,17 +113,15 @@ def stream_wave_counts(spark: SparkSession, tables: SurveyTables, landing: str,
                        available_now: bool = True):
     """Running row count per wave, grown by each accepted file's rows as it arrives.
 
-    Every micro-batch writes the counts of its own files (``out/added``); the totals over all of them
-    then replace ``out/counts``.
+    Every micro-batch adds the counts of its own files to the totals before it, which then replace
+    ``out/counts``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.where("status = 'accepted'")
         added = (rows_per_file(tables.rows_of(files).sources).withColumnRenamed("source_file", "file_name")
                  .join(files.select("file_name", "period"), "file_name")
-                 .groupBy("period").agg(F.sum("n").alias("n")))
-        added.write.mode("overwrite").parquet(f"{out}/added/batch={batch_id}")
-        (spark.read.parquet(f"{out}/added").groupBy("period").agg(F.sum("n").cast("bigint").alias("n"))
-         .coalesce(1).write.mode("overwrite").parquet(f"{out}/counts"))
+                 .select("period", "n"))
+        _add_to_totals(added, "period", out, batch_id).write.mode("overwrite").parquet(f"{out}/counts")
 
     deliveries = classified_deliveries(delivery_stream(spark, landing, files_per_trigger), tables.registry)
     return _run(deliveries, _held(write_batch), checkpoint, available_now)
@@ -119,15 +132,14 @@ def stream_funnel(spark: SparkSession, tables: SurveyTables, landing: str, out:
                   available_now: bool = True):
     """The population funnel maintained as files arrive.
 
-    Every micro-batch writes one counter per first-failed step of its own files' rows
-    (``out/added``); the funnel rebuilt from all counters then replaces ``out/funnel``.
+    Every micro-batch adds one counter per first-failed step of its own files' rows to the totals
+    before it; the funnel built from them then replaces ``out/funnel``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = validated_rows(_batch_rows(batch, tables, "accepted", spec), spec)
-        (rows.select(pop.first_failed_step(spec.rules).alias("failed_step"))
-         .groupBy("failed_step").agg(F.count(F.lit(1)).alias("n"))
-         .write.mode("overwrite").parquet(f"{out}/added/batch={batch_id}"))
-        (funnel_from_step_counts(spark.read.parquet(f"{out}/added"), spec)
+        failed = (rows.select(pop.first_failed_step(spec.rules).alias("failed_step"))
+                  .groupBy("failed_step").agg(F.count(F.lit(1)).alias("n")))
+        (funnel_from_step_counts(_add_to_totals(failed, "failed_step", out, batch_id), spec)
          .coalesce(1).write.mode("overwrite").parquet(f"{out}/funnel"))
 
     deliveries = classified_deliveries(delivery_stream(spark, landing, files_per_trigger), tables.registry)
@@ -150,3 +162,36 @@ def funnel_from_step_counts(counts: DataFrame, spec: SurveySpec = LABOUR_SURVEY)
                                 remaining.cast("bigint").alias("remaining")))
     return one.select(F.inline(F.array(*entries)), F.col("n_initial").cast("bigint").alias("n_initial"),
                       remaining.cast("bigint").alias("n_final"))
+
+
+def stream_link_panel(spark: SparkSession, rows: str, registry: DataFrame, out: str, checkpoint: str,
+                      spec: SurveySpec = LABOUR_SURVEY, available_now: bool = True):
+    """Keep the linked interviews of the panel up to date with the rows that :func:`stream_ingest` appends.
+
+    ``rows`` is that stream's output folder.  The state holds each person's step between two waves, so
+    a new file costs as much as its own persons, whatever came before.  A late file can add links on either side
+    of its wave, and contradicting rows withdraw links.  Every micro-batch writes the steps that it changed;
+    :func:`read_linked_panel` gives the links after the last one.
+
+    The waves of ``registry`` must stay the same for one checkpoint.  Rows read twice, as after a replay of
+    :func:`stream_ingest`, change nothing.  For more persons than fit in memory, let
+    ``spark.sql.streaming.stateStore.providerClass`` name Spark's RocksDB provider.
+    """
+    fields = spark.read.parquet(f"{rows}/rows").schema
+    arrived = spark.readStream.schema(fields).option("ignoreMissingFiles", True).parquet(f"{rows}/rows")
+    states = link_states(validated_rows(arrived.select(*spec.harmonised_columns), spec), registry)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (batch.write.mode("overwrite").partitionBy("period_from")
+         .parquet(f"{out}/steps/batch={batch_id}"))
+
+    return _run(states, write_batch, checkpoint, available_now, "update")
+
+
+def read_linked_panel(spark: SparkSession, out: str) -> DataFrame:
+    """The links kept by :func:`stream_link_panel`: of each step, the state written last counts."""
+    steps = spark.read.parquet(f"{out}/steps")
+    key = ["household_id", "person_id", "period_from", "period_to"]
+    state = F.struct(*[c for c in steps.columns if c not in (*key, "batch")])
+    latest = steps.groupBy(*key).agg(F.max_by(state, "batch").alias("state")).select(*key, "state.*")
+    return links_of_states(latest)
