@@ -1,5 +1,6 @@
 """Surrogates on personal data and secrets that are made up for the test."""
 
+import ipaddress
 import re
 
 from pyspark.sql import functions as F
@@ -94,3 +95,58 @@ def test_long_runs_without_spaces(spark):
     new = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
     assert (new[1], new[2]) == (texts[1], texts[2])
     assert new[3].split("@")[0] != "jo"
+
+
+def test_secrets_without_quotes(spark):
+    # Made up for the test.
+    found = {"password=hunter2secret": "password=", "api_key: 9f8a7b6c5d4e3f2a": "api_key: ",
+             "AWS_SECRET_ACCESS_KEY=wJalr7UtnFEMI/K7MDENG": "AWS_SECRET_ACCESS_KEY=",
+             "Authorization: Bearer eyJhb6ciOi.J9-x_z": "Authorization: Bearer ", '{"password": "hunter2"}': '{"password": "'}
+    others = ["the secret: nobody knew", "token = next_token2(x)", "Bearer of good news", "password: None", "token: 12345678"]
+    docs = spark.createDataFrame([(t, t) for t in [*found, *others]], "old string, text string")
+    new = {r.old: r.text for r in replace_personal_data(docs, "key").collect()}
+    assert [t for t in others if new[t] != t] == []
+    for text, head in found.items():
+        assert new[text].startswith(head) and new[text] != text and len(new[text]) == len(text)
+
+
+def test_one_secret_under_two_names(spark):
+    docs = spark.createDataFrame([("password=hunter2secret token=\"hunter2secret\"",)], "text string")
+    new = replace_personal_data(docs, "key").first().text
+    first, second = re.fullmatch(r"password=(\S+) token=\"(\S+)\"", new).groups()
+    assert first == second != "hunter2secret"
+
+
+def test_addresses_of_version_six(spark):
+    found = ["2001:db8::1", "fe80::1ff:fe23:4567:890a", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"]
+    others = ["12:30:45", "00:1a:2b:3c:4d:5e", "std::abs", "a::b1", "dead::beef::x"]
+    docs = spark.createDataFrame([(t, f"At {t}, yes") for t in found + others], "old string, text string")
+    new = {r.old: r.text for r in replace_personal_data(docs, "key").collect()}
+    assert [t for t in others if new[t] != f"At {t}, yes"] == []
+    assert all(ipaddress.ip_address(new[t][3:-5]) != ipaddress.ip_address(t) for t in found)
+
+
+def test_time_stamps_are_no_cards(spark):
+    texts = ["1700000000000", "17000000000001", "12345678901234567890"]
+    docs = spark.createDataFrame([(t,) for t in [*texts, "3782 822463 10005"]], "text string")
+    *same, card = [r.text for r in replace_personal_data(docs, "key").collect()]
+    assert same == texts and luhn(card) and shape(card) == "9999 999999 99999" and card != "3782 822463 10005"
+
+
+def test_a_family_keeps_one_surname(spark):
+    given = [a + b for a in ("Al", "Ber", "Chris", "Dan", "Ed", "Fred", "Gus", "Hal") for b in ("an", "o", "ton", "win", "y")]
+    people = ["Mr Smith", "Mrs Smith", *(f"Mr {g} Smith" for g in given), *(f"Mr {g} Jones" for g in given)]
+    docs = spark.createDataFrame([(p, p) for p in people], "old string, text string")
+    new = {r.old: r.text for r in replace_personal_data(docs.repartition(3), "key").collect()}
+    surnames = {(p.split()[-1], n.split()[-1]) for p, n in new.items()}
+    assert len(surnames) == 2 and len(set(new.values())) == len(people) and not set(new.values()) & set(people)
+
+
+def test_each_application_draws_its_own_key(spark):
+    drawn = surrogates.session_key(spark)
+    assert len(drawn) == 64 and drawn == surrogates.session_key(spark)
+    spark.conf.set("spark.wavelens.surrogateKey", "mine")
+    try:
+        assert surrogates.session_key(spark) == "mine"
+    finally:
+        spark.conf.unset("spark.wavelens.surrogateKey")
