@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from wavelens.operators.panel import link_states, linked_interviews, links_of_states, person_interviews
+from wavelens.operators.panel import link_states, linked_interviews, links_of_states, merged_states, person_interviews
 from wavelens.operators.validate import validated_rows
 from wavelens.plans import population
 from wavelens.sources.tables import SurveyTables
@@ -30,6 +30,8 @@ def test_steps_give_the_same_links_as_whole_interviews(spark):
     expected = linked_interviews(person_interviews(rows), registry)
     assert links.schema.simpleString() == expected.schema.simpleString()
     assert bag(links) == bag(expected) and links.count() == 2
+    parts = [link_states(rows.where(F.col("period") == p), registry) for p in ("w3", "w1", "w2", "w1")]
+    assert bag(links_of_states(merged_states(parts[0].union(parts[1]).union(parts[2]).union(parts[3])))) == bag(expected)
 
 
 def test_linked_panel_after_each_arrival(spark, tmp_path):
@@ -49,3 +51,4 @@ def test_linked_panel_after_each_arrival(spark, tmp_path):
         assert bag(links) == bag(linked_interviews(person_interviews(so_far), registry))
         counts.append(links.count())
     assert counts[0] < counts[1] == counts[2] > counts[3]
+    assert not os.path.exists(f"{tmp_path}/checkpoint/state")  # no person is held in memory between files

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A person's step from one wave to the next.
+STEP = ("household_id", "person_id", "period_from", "period_to")
+
 
 def panel_overlap(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct persons of each wave, of the next wave, and of both.
@@ -69,7 +72,7 @@ def link_states(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """What ``rows`` say about each person's step from one registered wave to the next.
 
     Each row counts for two steps: from its wave and to it.  A step keeps the smallest and largest answers of
-    either side, so rows may come in any order, in parts or twice, and ``rows`` may be a stream.
+    either side, so rows may come in any order, in parts (see :func:`merged_states`) or twice.
     """
     order = Window.orderBy("wave_year", "wave_quarter", "period")
     waves = registry.select("period", "wave_year", "wave_quarter").dropDuplicates(["period"])
@@ -80,7 +83,14 @@ def link_states(rows: DataFrame, registry: DataFrame) -> DataFrame:
     bounds = [bound(F.when(F.col("period") == F.col(f"period_{when}"), answers)).alias(f"{name}_{when}")
               for when in ("from", "to") for name, bound in (("least", F.min), ("most", F.max))]
     return (rows.where("household_id IS NOT NULL AND person_id IS NOT NULL").join(F.broadcast(sides), "period")
-            .groupBy("household_id", "person_id", "period_from", "period_to").agg(*bounds))
+            .groupBy(*STEP).agg(*bounds))
+
+
+def merged_states(states: DataFrame) -> DataFrame:
+    """One state per step, from the states of several parts of the rows."""
+    bounds = [bound(f"{name}_{when}").alias(f"{name}_{when}")
+              for when in ("from", "to") for name, bound in (("least", F.min), ("most", F.max))]
+    return states.groupBy(*STEP).agg(*bounds)
 
 
 def links_of_states(states: DataFrame) -> DataFrame:
