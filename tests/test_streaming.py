@@ -52,3 +52,18 @@ def test_linked_panel_after_each_arrival(spark, tmp_path):
         counts.append(links.count())
     assert counts[0] < counts[1] == counts[2] > counts[3]
     assert not os.path.exists(f"{tmp_path}/checkpoint/state")  # no person is held in memory between files
+
+
+def test_counts_after_each_of_many_files_in_few_batches(spark, tmp_path):
+    registry = spark.createDataFrame([("w1", 2025, 1), ("w2", 2025, 2)], "period string, wave_year int, wave_quarter int")
+    raw = spark.createDataFrame([(f"{name}.xlsx",) for name in "aabbbcddddx"], "source_file string")
+    log = [("a.xlsx", "w1", 1), ("b.xlsx", "w2", 2), ("c.xlsx", "w1", 3), ("a.xlsx", "w1", 1), ("d.xlsx", "w1", 4), ("x.xlsx", "w9", 5)]
+    tables = SurveyTables({"wave_rows": raw}, None, registry)
+    for part in (log[:3], log[3:]):
+        entries = spark.createDataFrame(part, "file_name string, period string, day int").selectExpr(
+            "file_name", "period", "timestamp_seconds(day * 86400) AS received_at", "1L AS byte_size")
+        entries.repartition(len(part), "day").write.mode("append").parquet(f"{tmp_path}/landing")
+        live.stream_wave_counts(spark, tables, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    arrivals = spark.read.parquet(f"{tmp_path}/out/arrivals").select("file_name", "period", "n", "n_wave", "batch")
+    assert bag(arrivals) == [("a.xlsx", "w1", 2, 2, 0), ("b.xlsx", "w2", 3, 3, 0), ("c.xlsx", "w1", 1, 3, 0), ("d.xlsx", "w1", 4, 7, 1)]
+    assert bag(spark.read.parquet(f"{tmp_path}/out/counts")) == [("w1", 7), ("w2", 3)]
