@@ -137,3 +137,20 @@ def test_kmeans_segments_laws(spark, sf001):
     assert np.all(own <= d.min(axis=1) + 1e-9)
     profile = models.cluster_profile(spark, sf001).collect()
     assert sum(r["n"] for r in profile) == len(rows)
+
+
+def test_regressors_get_rows_sorted_by_predictors(spark):
+    class Keeps:
+        name = "keeps"
+
+        def estimator(self, label, seed):
+            return self
+
+        def fit(self, rows):
+            self.labels = [r.y for r in rows.collect()]
+            return self
+
+    rows = [("a", 2.0, 4.0), ("b", 1.0, 5.0), ("a", 1.0, 2.0), ("b", 3.0, 7.0), ("a", 1.5, 3.0), ("a", 0.0, 1.0), ("b", 2.0, 6.0)]
+    config = Keeps()
+    regress.fit_configs(spark.createDataFrame(rows, "kind string, x double, y double").coalesce(1), [config], ["x"], ["kind"], "y")
+    assert config.labels == sorted(config.labels) and len(config.labels) == len(rows)

@@ -66,9 +66,14 @@ class FittedModels:
 
 def fit_configs(train: DataFrame, configs: Sequence[ModelConfig], numeric: Sequence[str],
                 categorical: Sequence[str], label: str, seed: int = 42) -> FittedModels:
-    """Fit the encoder once, then every configuration's regressor on the encoded rows."""
+    """Fit the encoder once, then every configuration's regressor on the encoded rows.
+
+    Each task sorts its rows by their predictors.  Neighbours then take the same way down every tree of a
+    forest and add to the same sums, which stay in the processor's cache.
+    """
     encoder = fit_encoder(train, numeric, categorical)
-    encoded = encoder.transform(train).select("features", label).persist()
+    alike = train.sortWithinPartitions(*categorical, *numeric)
+    encoded = encoder.transform(alike).select("features", label).persist()
     try:
         fitted = FittedModels(encoder)
         for cfg in configs:
