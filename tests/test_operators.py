@@ -2,12 +2,13 @@
 rows (made up for the tests)."""
 
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavelens.functions.parse import normalize_code, parse_number
+from wavelens.functions.parse import normalize_code, parse_number, strip_space
 from wavelens.operators import diagnostics, features, harmonize, population, quality, sampling, stats
 from wavelens.operators.validate import derive_tenure, filled_codes, known_codes
 from wavelens.spec import LABOUR_SURVEY
@@ -214,3 +215,11 @@ def test_residual_sample_does_not_depend_on_predictions(spark):
     moved = rows.withColumn("prediction", F.col("prediction") + 1e-9)
     first, second = ({r.salary for r in residual_sample(x, 20).collect()} for x in (rows, moved))
     assert first == second and len(first) == 20
+
+
+def test_edge_white_space_goes_in_linear_time(spark):
+    inner = "a" + " " * 400_000 + "b"  # made up: a run of spaces that a search for trailing ones would read again and again
+    rows = spark.createDataFrame([(f" \t\r\n{inner}\x0b\f ",), (" \n",), ("\u00a01 ",), (None,)], "x string").repartition(1)
+    began = time.monotonic()
+    assert {r[0] for r in rows.select(strip_space(F.col("x"))).collect()} == {inner, "", "\u00a01", None}
+    assert time.monotonic() - began < 10

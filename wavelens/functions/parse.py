@@ -12,14 +12,15 @@ from pyspark.sql import types as T
 
 # A decimal number: optional sign, digits, optional point and fraction, optional exponent.
 DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# Leading or trailing white space (spaces, tabs, line breaks).
-EDGE_SPACE = r"^\s+|\s+$"
+# Spaces, tabs and line breaks.
+WHITE_SPACE = " \t\n\x0b\f\r"
 # Text tokens that mean "missing" in a code column once white space is stripped.
 MISSING_CODE_TOKENS = ("nan", "None", "")
 
 
 def strip_space(c: Column) -> Column:
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    """Text without leading and trailing white space.  The time does not depend on white space inside."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def _finite(c: Column) -> Column:
