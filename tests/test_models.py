@@ -154,3 +154,33 @@ def test_regressors_get_rows_sorted_by_predictors(spark):
     config = Keeps()
     regress.fit_configs(spark.createDataFrame(rows, "kind string, x double, y double").coalesce(1), [config], ["x"], ["kind"], "y")
     assert config.labels == sorted(config.labels) and len(config.labels) == len(rows)
+
+
+def test_forests_train_on_one_row_for_each_combination_of_bins(spark, monkeypatch):
+    """Copies of the rows change weights, not the number of rows that trees are grown on, nor what they predict."""
+    seen = []
+    fit = regress.RandomForestRegressor.fit
+
+    def counted(self, rows):
+        seen.append((rows.count(), rows.agg(F.sum(regress.WEIGHT)).first()[0]))
+        return fit(self, rows)
+
+    monkeypatch.setattr(regress.RandomForestRegressor, "fit", counted)
+    rows = spark.createDataFrame([(kind, float(x), float(10 * (x > 20) + 5 * (kind == "b") + copy))
+                                  for kind in "ab" for x in range(40) for copy in (0, 2)], "kind string, x double, y double")
+    config = regress.ModelConfig("small", "forest", num_trees=30, max_depth=4)
+    for times in (1, 20):
+        many = rows.crossJoin(spark.range(times)).drop("id")
+        model = regress.fit_configs(many, [config], ["x"], ["kind"], "y").models["small"]
+        errors = regress.predict(model, rows, ["kind"]).agg(F.avg(F.abs(F.col("prediction") - F.col("y")))).first()[0]
+        assert errors < 3
+    assert seen[0][0] == seen[1][0] <= 2 * regress.FOREST_BINS
+    assert [weight for _, weight in seen] == [160, 3200]
+
+
+def test_forests_split_bins_in_order(spark):
+    """Bins are numbers to a forest: as categories they would be put together in any order."""
+    rows = spark.createDataFrame([("a", float(x), float(x % 7)) for x in range(60)], "kind string, x double, y double")
+    config = regress.ModelConfig("small", "forest", num_trees=5, max_depth=4)
+    forest = regress.fit_configs(rows, [config], ["x"], ["kind"], "y").models["small"].stages[-1]
+    assert " in {" not in forest.toDebugString.replace("in {0.0}", "").replace("in {1.0}", "")

@@ -1,8 +1,9 @@
 """Salary regression: penalised linear models and random forests over shared encodings.
 
-The encoder is fitted once on the training rows; every configuration then fits only its
-regressor on the encoded (persisted) rows.  A fitted configuration is packaged as one
-PipelineModel (encoder stages + regressor) so it scores raw-typed rows and saves as a unit.
+The category encoding is fitted once on the training rows; every configuration then fits only its
+regressor on encoded (persisted) rows.  Forests see numbers in bins only, so they train on one row for
+each combination of bins and categories that occurs: see :func:`alike_rows`.  A fitted configuration is
+packaged as one PipelineModel (encoder stages + regressor) so it scores raw-typed rows and saves as a unit.
 Validation metrics of all configurations come from one aggregate over their tagged predictions.
 """
 
@@ -12,12 +13,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavelens.operators.diagnostics import regression_metrics
-from wavelens.operators.features import encoder_columns, fit_encoder
+from wavelens.operators.features import encoder_columns, encoding_stages, fit_encoder
+
+# Bins of a number, for the candidate splits of a forest.
+FOREST_BINS = 32
+# How many training rows an aggregated row stands for.
+WEIGHT = "n_alike"
 
 
 @dataclass(frozen=True)
@@ -37,7 +44,7 @@ class ModelConfig:
                 standardization=True, fitIntercept=True, maxIter=500, tol=1e-10)
         return RandomForestRegressor(
             featuresCol="features", labelCol=label, predictionCol="prediction",
-            numTrees=self.num_trees, maxDepth=self.max_depth, seed=seed, maxBins=32,
+            numTrees=self.num_trees, maxDepth=self.max_depth, seed=seed, maxBins=FOREST_BINS, weightCol=WEIGHT,
             featureSubsetStrategy="onethird", subsamplingRate=1.0, bootstrap=True,
             minInstancesPerNode=1, impurity="variance")
 
@@ -64,32 +71,68 @@ class FittedModels:
     configs: dict[str, ModelConfig] = field(default_factory=dict)
 
 
-def fit_configs(train: DataFrame, configs: Sequence[ModelConfig], numeric: Sequence[str],
-                categorical: Sequence[str], label: str, seed: int = 42) -> FittedModels:
-    """Fit the encoder once, then every configuration's regressor on the encoded rows.
+def alike_rows(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """One row for each combination of ``columns``, with its number of rows and their mean label.
 
-    Each task sorts its rows by their predictors.  Neighbours then take the same way down every tree of a
-    forest and add to the same sums, which stay in the processor's cache.
+    Counts and means are all that the splits and leaves of a regression tree depend on, since the spread
+    inside a combination is the same on both sides of a split's gain.
     """
+    return rows.groupBy(*columns).agg(F.avg(label).alias(label), F.count("*").cast("double").alias(WEIGHT))
+
+
+def _row_input(train: DataFrame, encoder: PipelineModel, numeric: Sequence[str], categorical: Sequence[str],
+               label: str) -> tuple[list, DataFrame]:
+    """Encoder stages and every training row encoded, sorted by its predictors within each task."""
+    rows = encoder.transform(train.sortWithinPartitions(*categorical, *numeric))
+    return list(encoder.stages), rows.select("features", label)
+
+
+def _forest_input(train: DataFrame, encoder: PipelineModel, numeric: Sequence[str], categorical: Sequence[str],
+                  label: str) -> tuple[list, DataFrame]:
+    """Encoder stages with binned numbers, and the encoded combinations of bins and categories.
+
+    Their number is bounded by bins and categories, however many rows there are.  A tree's bootstrap draws
+    combinations with all their rows.  Neighbours in a task's sorted rows take the same way down every tree
+    and add to the same sums, which stay in the processor's cache.
+    """
+    bins = [f"{c}__bin" for c in numeric]
+    binning = QuantileDiscretizer(inputCols=list(numeric), outputCols=bins, numBuckets=FOREST_BINS).fit(train)
+    stages = [binning, *encoder.stages[:-1], encoding_stages(bins, categorical)[-1]]
+    tasks = train.sparkSession.sparkContext.defaultParallelism
+    # The cast drops the bins' description as categories, by which a forest would split them in any order.
+    binned = binning.transform(train).withColumns({b: F.col(b).cast("int") for b in bins})
+    alike = (alike_rows(binned, [*categorical, *bins], label)
+             .repartition(tasks).sortWithinPartitions(*categorical, *bins))
+    return stages, PipelineModel(stages[1:]).transform(alike).select("features", label, WEIGHT)
+
+
+def fit_configs(train: DataFrame, configs: Sequence[ModelConfig], numeric: Sequence[str],
+                categorical: Sequence[str], label: str, seed: int = 42) -> FittedModels:
+    """Fit the encoder once, then every configuration's regressor on the encoded rows of its kind."""
     encoder = fit_encoder(train, numeric, categorical)
-    alike = train.sortWithinPartitions(*categorical, *numeric)
-    encoded = encoder.transform(alike).select("features", label).persist()
+    fitted, inputs = FittedModels(encoder), {}
     try:
-        fitted = FittedModels(encoder)
         for cfg in configs:
-            regressor = cfg.estimator(label, seed).fit(encoded)
-            fitted.models[cfg.name] = PipelineModel(stages=list(encoder.stages) + [regressor])
+            estimator = cfg.estimator(label, seed)
+            prepare = _forest_input if isinstance(estimator, RandomForestRegressor) else _row_input
+            if prepare not in inputs:
+                stages, rows = prepare(train, encoder, numeric, categorical, label)
+                inputs[prepare] = stages, rows.persist()
+            stages, rows = inputs[prepare]
+            fitted.models[cfg.name] = PipelineModel(stages=[*stages, estimator.fit(rows)])
             fitted.configs[cfg.name] = cfg
         return fitted
     finally:
-        encoded.unpersist()
+        for _, rows in inputs.values():
+            rows.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame, categorical: Sequence[str],
             column: str = "prediction") -> DataFrame:
     """Score rows (unseen categories encode as zeros), keeping only the input columns and the
     prediction."""
-    out = model.transform(df).drop("features", *encoder_columns(categorical))
+    bins = [c for stage in model.stages if isinstance(stage, Bucketizer) for c in stage.getOutputCols()]
+    out = model.transform(df).drop("features", *encoder_columns(categorical), *bins)
     return out.withColumnRenamed("prediction", column) if column != "prediction" else out
 
 
