@@ -2,6 +2,7 @@
 rows (made up for the tests)."""
 
 import math
+import re
 import time
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 from wavelens.functions.parse import normalize_code, parse_number, strip_space
 from wavelens.operators import diagnostics, features, harmonize, population, quality, sampling, stats
 from wavelens.operators.validate import derive_tenure, filled_codes, known_codes
+from wavelens.sources.store import KEPT
 from wavelens.spec import LABOUR_SURVEY
 
 
@@ -223,3 +225,23 @@ def test_edge_white_space_goes_in_linear_time(spark):
     began = time.monotonic()
     assert {r[0] for r in rows.select(strip_space(F.col("x"))).collect()} == {inner, "", "\u00a01", None}
     assert time.monotonic() - began < 10
+
+
+def test_code_generated_for_a_text_row_is_short_enough_to_compile(spark, tmp_path, capsys):
+    names = ["source_file", *LABOUR_SURVEY.required_raw, *[raw for raw, _ in KEPT]]
+    spark.range(1).select(*[F.col("id").cast("string").alias(name) for name in names]).write.parquet(f"{tmp_path}/raw")
+    harmonize.harmonise_source(spark.read.parquet(f"{tmp_path}/raw"), LABOUR_SURVEY, extra=KEPT).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_odd_text_numbers_and_codes_are_parsed(spark):
+    # Made-up raw values.
+    values = ["1e999", "-1e999", " 7.0 ", "nan", "Infinity", "1d", "", None, "12345678901234567890", "2.5"]
+    raw = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").select("i", *[
+        F.col("v").alias(name) for name in ("source_file", *LABOUR_SURVEY.required_raw)])
+    rows = harmonize.harmonise_source(raw, LABOUR_SURVEY).select("salary", "employed", "education").collect()
+    assert [tuple(r) for r in rows] == [
+        (None, None, "1e999"), (None, None, "-1e999"), (7.0, 7, "7"), (None, None, None), (None, None, "Infinity"),
+        (None, None, "1d"), (None, None, None), (None, None, None), (12345678901234567890.0, None, "12345678901234567890"),
+        (2.5, 2, "2.5")]

@@ -23,8 +23,20 @@ def strip_space(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
-def _finite(c: Column) -> Column:
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+def finite(c: Column) -> Column:
+    """A double, or NULL where it is NaN or infinite.  Spark orders NaN after infinity."""
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
+
+
+def as_double(c: Column, source_type: T.DataType, stripped: bool = False) -> Column:
+    """A raw value as a double, NULL for text that is no decimal number.
+
+    It may be NaN or infinite, as is text with a huge exponent: see :func:`finite`.
+    """
+    if isinstance(source_type, T.NumericType):
+        return c.cast("double")
+    text = c if stripped and isinstance(source_type, T.StringType) else strip_space(c.cast("string"))
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def parse_number(c: Column, source_type: T.DataType, target: str = "double",
@@ -35,20 +47,16 @@ def parse_number(c: Column, source_type: T.DataType, target: str = "double",
     passing through a double, so long identifiers keep every digit.  ``stripped`` says a text value
     has already had its edge white space removed.
     """
-    if isinstance(source_type, T.StringType):
-        text = c if stripped else strip_space(c)
-        # A decimal number with a huge exponent casts to infinity; that is not a usable value.
-        value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-        value = F.when(F.abs(value) != F.lit(float("inf")), value)
-        if target != "double":
-            return F.coalesce(text.try_cast(target), value.try_cast(target))
-    elif isinstance(source_type, (T.FloatType, T.DoubleType)):
-        value = _finite(c.cast("double"))
-    elif isinstance(source_type, T.NumericType):
-        value = c.cast("double") if target == "double" else c
-    else:
-        value = parse_number(c.cast("string"), T.StringType(), target)
-    return value.try_cast(target)
+    value = as_double(c, source_type, stripped)
+    if target == "double":
+        return finite(value)
+    if isinstance(source_type, (T.FloatType, T.DoubleType)):
+        return finite(value).try_cast(target)
+    if isinstance(source_type, T.NumericType):
+        return c.try_cast(target)
+    text = c if stripped and isinstance(source_type, T.StringType) else strip_space(c.cast("string"))
+    # An infinite value has no whole part, so its cast gives NULL.
+    return F.coalesce(text.try_cast(target), value.try_cast(target))
 
 
 def is_unparsable(c: Column) -> Column:
@@ -61,21 +69,26 @@ def is_present(c: Column) -> Column:
     return c.isNotNull() & (strip_space(c) != "")
 
 
+def code_text(c: Column, source_type: T.DataType, stripped: bool = False) -> Column:
+    """A raw code as text without edge white space and one trailing '.0'; see :func:`present_code`."""
+    if isinstance(source_type, (T.FloatType, T.DoubleType)):
+        c = F.when(~F.isnan(c), c.cast("string"))
+    text = c if stripped and isinstance(source_type, T.StringType) else strip_space(c.cast("string"))
+    return F.regexp_replace(text, r"\.0$", "")
+
+
+def present_code(text: Column) -> Column:
+    """The code, or NULL for a token that means "missing"."""
+    return F.when(~text.isin(*MISSING_CODE_TOKENS), text)
+
+
 def normalize_code(c: Column, source_type: T.DataType, stripped: bool = False) -> Column:
     """Turn a raw code into text: strip white space, drop one trailing '.0', NULL for blanks.
 
     ``3.0`` gives ``'3'``; ``'1.00'`` and ``'01'`` are kept as they are; ``'nan'``, ``'None'``,
     ``''`` and a floating-point NaN become NULL.
     """
-    if isinstance(source_type, (T.FloatType, T.DoubleType)):
-        text = F.when(~F.isnan(c), c.cast("string"))
-    elif isinstance(source_type, T.StringType):
-        text = c
-    else:
-        text = c.cast("string")
-    text = F.regexp_replace(text if stripped and isinstance(source_type, T.StringType)
-                            else strip_space(text), r"\.0$", "")
-    return F.when(~text.isin(*MISSING_CODE_TOKENS), text)
+    return present_code(code_text(c, source_type, stripped))
 
 
 def clean_text(c: Column, source_type: T.DataType) -> Column:

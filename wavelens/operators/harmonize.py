@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavelens.functions.parse import clean_text, normalize_code, parse_number, strip_space
+from wavelens.functions.parse import as_double, clean_text, code_text, finite, parse_number, present_code, strip_space
 from wavelens.spec import SurveySpec
 
 
@@ -67,8 +67,9 @@ def harmonise_source(df: DataFrame, spec: SurveySpec, source: str = "source",
     normalised to text.  ``extra`` lists (raw name, output name) pairs of further columns carried
     as trimmed text, such as a municipality code.
 
-    Text columns are stripped of white space in a first projection, which the parse in the second
-    builds on.
+    Values are stripped of white space, then parsed, then checked, each in a projection of its own that uses
+    the one before.  So every value is parsed once, and the code that Spark generates for a row stays short
+    enough for the JVM to compile: it interprets methods over 8,000 bytes, which takes several times as long.
     """
     extra_raw = tuple(raw for raw, _ in extra)
     actual = resolve_columns(df, spec.required_raw + ("source_file",) + extra_raw, source)
@@ -81,14 +82,20 @@ def harmonise_source(df: DataFrame, spec: SurveySpec, source: str = "source",
     for raw, name in extra:
         stage.append(clean_text(F.col(actual[raw]), types[actual[raw]]).alias(name))
     stripped = df.select(*stage)
-    cols = []
+    parsed, checked = [], []
     for raw, name in spec.renames:
         c, dt = F.col(name), types[actual[raw]]
         if name in spec.code_columns:
-            cols.append(normalize_code(c, dt, stripped=True).alias(name))
+            parsed.append(code_text(c, dt, stripped=True).alias(name))
+            checked.append(present_code(c).alias(name))
+        elif spec.type_of(name) == "double":
+            parsed.append(as_double(c, dt, stripped=True).alias(name))
+            checked.append(finite(c).alias(name))
         else:
-            cols.append(parse_number(c, dt, spec.type_of(name), stripped=True).alias(name))
-    return stripped.select(*cols, "source_file", *[name for _, name in extra])
+            parsed.append(parse_number(c, dt, spec.type_of(name), stripped=True).alias(name))
+            checked.append(c)
+    rest = ["source_file", *[name for _, name in extra]]
+    return stripped.select(*parsed, *rest).select(*checked, *rest)
 
 
 def union_waves(frames: Sequence[DataFrame]) -> DataFrame:
