@@ -67,3 +67,14 @@ def test_counts_after_each_of_many_files_in_few_batches(spark, tmp_path):
     arrivals = spark.read.parquet(f"{tmp_path}/out/arrivals").select("file_name", "period", "n", "n_wave", "batch")
     assert bag(arrivals) == [("a.xlsx", "w1", 2, 2, 0), ("b.xlsx", "w2", 3, 3, 0), ("c.xlsx", "w1", 1, 3, 0), ("d.xlsx", "w1", 4, 7, 1)]
     assert bag(spark.read.parquet(f"{tmp_path}/out/counts")) == [("w1", 7), ("w2", 3)]
+
+
+def test_few_log_entries_are_dealt_to_few_tasks(spark, tmp_path):
+    tables = SurveyTables({"wave_rows": spark.createDataFrame([("a.xlsx",)], "source_file string")}, None,
+                          spark.createDataFrame([("w1", 2025, 1)], "period string, wave_year int, wave_quarter int"))
+    spark.sql("SELECT 'a.xlsx' AS file_name, 'w1' AS period, now() AS received_at, 1L AS byte_size").write.parquet(f"{tmp_path}/landing")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    live.stream_wave_counts(spark, tables, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    parts = [name for name in os.listdir(f"{tmp_path}/checkpoint/state/0") if name.isdigit()]
+    assert len(parts) == live.LOG_PARTITIONS < int(usual) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert bag(spark.read.parquet(f"{tmp_path}/out/counts")) == [("w1", 1)]
