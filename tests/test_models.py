@@ -3,6 +3,7 @@ elastic net, brute-force silhouettes, and the laws k-means and forests must sati
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -184,3 +185,12 @@ def test_forests_split_bins_in_order(spark):
     config = regress.ModelConfig("small", "forest", num_trees=5, max_depth=4)
     forest = regress.fit_configs(rows, [config], ["x"], ["kind"], "y").models["small"].stages[-1]
     assert " in {" not in forest.toDebugString.replace("in {0.0}", "").replace("in {1.0}", "")
+
+
+def test_forests_remember_nodes_and_grow_the_same_trees(spark):
+    rows = spark.range(300).selectExpr("id % 17 AS a", "id % 5 AS b", "pow(id % 23, 2) AS salary", f"1.0D + id % 3 AS {regress.WEIGHT}")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    estimator = regress.ModelConfig("small", "forest", num_trees=4, max_depth=5).estimator("salary")
+    assert estimator.getCacheNodeIds()
+    remembered, searched = estimator.fit(rows), estimator.copy({estimator.cacheNodeIds: False}).fit(rows)
+    assert [t.toDebugString.split("\n", 1)[1] for t in remembered.trees] == [t.toDebugString.split("\n", 1)[1] for t in searched.trees]

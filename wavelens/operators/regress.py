@@ -46,7 +46,7 @@ class ModelConfig:
             featuresCol="features", labelCol=label, predictionCol="prediction",
             numTrees=self.num_trees, maxDepth=self.max_depth, seed=seed, maxBins=FOREST_BINS, weightCol=WEIGHT,
             featureSubsetStrategy="onethird", subsamplingRate=1.0, bootstrap=True,
-            minInstancesPerNode=1, impurity="variance")
+            minInstancesPerNode=1, impurity="variance", cacheNodeIds=True)
 
 
 # The grids compared on validation rows, in tie-breaking order.
@@ -91,9 +91,10 @@ def _forest_input(train: DataFrame, encoder: PipelineModel, numeric: Sequence[st
                   label: str) -> tuple[list, DataFrame]:
     """Encoder stages with binned numbers, and the encoded combinations of bins and categories.
 
-    Their number is bounded by bins and categories, however many rows there are.  A tree's bootstrap draws
-    combinations with all their rows.  Neighbours in a task's sorted rows take the same way down every tree
-    and add to the same sums, which stay in the processor's cache.
+    Their number is bounded by bins and categories, however many rows there are.  So a forest can remember
+    each one's node in every tree from level to level.  A tree's bootstrap draws combinations with all their
+    rows.  Neighbours in a task's sorted rows take the same way down every tree and add to the same sums,
+    which stay in the processor's cache.
     """
     bins = [f"{c}__bin" for c in numeric]
     binning = QuantileDiscretizer(inputCols=list(numeric), outputCols=bins, numBuckets=FOREST_BINS).fit(train)
