@@ -108,6 +108,13 @@ def test_silhouette_closed_form_matches_pairs(spark):
     assert one["silhouette"] is None
 
 
+def test_silhouette_computes_each_distance_once(spark):
+    """Distances repeated in one expression make code that the JVM does not compile."""
+    rows = spark.range(100).selectExpr("id % 5 AS c", "rand(1) AS x", "rand(2) AS y")
+    plan = segment.silhouette(rows, ["x", "y"], "c")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("* 2.0") == 5
+
+
 def test_kmeans_recovers_blobs_and_sweep_peaks(spark):
     rng = np.random.default_rng(3)
     centres = [(0, 0), (10, 0), (0, 10)]

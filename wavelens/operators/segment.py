@@ -71,18 +71,18 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: str) -> DataFram
         dot = sum((F.col(f"_x{i}") * F.lit(r[f"m{i}"]) for i in range(len(features))), F.lit(0.0))
         return norm2 + F.lit(r["q"]) - 2.0 * dot
 
-    own = None
-    nearest = None
-    for r in stats:
-        is_own = F.col("_c").eqNullSafe(F.lit(r["_c"]))
-        a = mean_sq(r) * F.lit(r["n"] / (r["n"] - 1)) if r["n"] > 1 else F.lit(None).cast("double")
-        own = F.when(is_own, a) if own is None else own.when(is_own, a)
-        other = F.when(~is_own, mean_sq(r))
-        nearest = other if nearest is None else F.least(nearest, other)
-    a, b = own, nearest
+    # Each step is a projection of its own, so a distance is computed once for a row, however often it is used.
+    own, others = F.when(F.lit(False), F.lit(0.0)), []
+    for i, r in enumerate(stats):
+        is_own, distance = F.col("_c").eqNullSafe(F.lit(r["_c"])), F.col(f"_d{i}")
+        own = own.when(is_own, distance * F.lit(r["n"] / (r["n"] - 1)) if r["n"] > 1 else F.lit(None).cast("double"))
+        others.append(F.when(~is_own, distance))
+    distances = pts.select("_c", *[mean_sq(r).alias(f"_d{i}") for i, r in enumerate(stats)])
+    compared = distances.select(own.alias("_own"), F.least(*others).alias("_nearest"))
+    a, b = F.col("_own"), F.col("_nearest")
     s = F.when(a.isNull(), F.lit(0.0)).otherwise(
         F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
-    return pts.agg(F.avg(s).alias("silhouette")).select(
+    return compared.agg(F.avg(s).alias("silhouette")).select(
         "silhouette", F.lit(len(stats)).cast("int").alias("n_clusters"), F.lit(n_total).cast("bigint").alias("n"))
 
 
