@@ -201,3 +201,19 @@ def test_forests_remember_nodes_and_grow_the_same_trees(spark):
     assert estimator.getCacheNodeIds()
     remembered, searched = estimator.fit(rows), estimator.copy({estimator.cacheNodeIds: False}).fit(rows)
     assert [t.toDebugString.split("\n", 1)[1] for t in remembered.trees] == [t.toDebugString.split("\n", 1)[1] for t in searched.trees]
+
+
+def test_rows_of_linear_models_are_let_go_before_forests_grow(spark, monkeypatch):
+    held = []
+    fit = regress.RandomForestRegressor.fit
+
+    def counted(self, rows):
+        held.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        return fit(self, rows)
+
+    monkeypatch.setattr(regress.RandomForestRegressor, "fit", counted)
+    rows = spark.createDataFrame([("ab"[x % 2], float(x), float(x % 7)) for x in range(60)], "kind string, x double, y double")
+    forest = regress.ModelConfig("small", "forest", num_trees=2, max_depth=2)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    fitted = regress.fit_configs(rows, [regress.LINEAR_GRID[0], forest], ["x"], ["kind"], "y")
+    assert list(fitted.models) == ["lr_ridge", "small"] and held == [before]

@@ -109,22 +109,27 @@ def _forest_input(train: DataFrame, encoder: PipelineModel, numeric: Sequence[st
 
 def fit_configs(train: DataFrame, configs: Sequence[ModelConfig], numeric: Sequence[str],
                 categorical: Sequence[str], label: str, seed: int = 42) -> FittedModels:
-    """Fit the encoder once, then every configuration's regressor on the encoded rows of its kind."""
+    """Fit the encoder once, then every configuration's regressor on the encoded rows of its kind.
+
+    Rows of one kind are held at a time, so list configurations of a kind together: forests need the memory
+    that linear models took.
+    """
     encoder = fit_encoder(train, numeric, categorical)
-    fitted, inputs = FittedModels(encoder), {}
+    fitted, held, rows = FittedModels(encoder), None, None
     try:
         for cfg in configs:
             estimator = cfg.estimator(label, seed)
             prepare = _forest_input if isinstance(estimator, RandomForestRegressor) else _row_input
-            if prepare not in inputs:
+            if prepare is not held:
+                if rows is not None:
+                    rows.unpersist()
                 stages, rows = prepare(train, encoder, numeric, categorical, label)
-                inputs[prepare] = stages, rows.persist()
-            stages, rows = inputs[prepare]
+                held, rows = prepare, rows.persist()
             fitted.models[cfg.name] = PipelineModel(stages=[*stages, estimator.fit(rows)])
             fitted.configs[cfg.name] = cfg
         return fitted
     finally:
-        for _, rows in inputs.values():
+        if rows is not None:
             rows.unpersist()
 
 
