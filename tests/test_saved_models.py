@@ -44,6 +44,13 @@ def test_unseen_categories_are_scored(spark, sf001, saved):
                for r in models.score_rows(odd, saved).collect())
 
 
+def test_one_file_of_a_wave_is_scored_by_many_tasks(spark, sf001, saved):
+    wave = holdout_population(spark, sf001).coalesce(1)
+    tasks = models.score_rows(wave, saved).groupBy(F.spark_partition_id()).count().collect()
+    slots = spark.sparkContext.defaultParallelism
+    assert len(tasks) > slots and max(t["count"] for t in tasks) < 2 * wave.count() / slots
+
+
 def test_copies_of_saved_models_predict_the_same(spark, sf001, saved):
     rows = models.saved_model_roundtrip(spark, sf001, saved).collect()
     assert sorted(r.model for r in rows) == ["forest", "linear"]

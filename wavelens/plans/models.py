@@ -421,8 +421,24 @@ def train_models(split: DataFrame, out: str) -> DataFrame:
 FAMILIES = ("linear", "forest")
 
 
+# Scoring tasks for each task slot, so that slots which finish early take over work of slower ones.
+TASKS_PER_SLOT = 4
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """The same rows dealt evenly to tasks.
+
+    A forest takes long for a row of a few stored bytes, so one file of a wave would keep a single task busy.
+    """
+    return rows.repartition(TASKS_PER_SLOT * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def score_rows(rows: DataFrame, models_dir: str) -> DataFrame:
     """``rows`` with prediction_linear and prediction_forest of the models saved in ``models_dir``."""
+    return _predicted(_spread(rows), models_dir)
+
+
+def _predicted(rows: DataFrame, models_dir: str) -> DataFrame:
     for family in FAMILIES:
         rows = regress.predict(regress.load_model(f"{models_dir}/{family}"), rows, CATEGORIES,
                                f"prediction_{family}")
