@@ -507,7 +507,7 @@ def saved_model_roundtrip(spark: SparkSession, data_dir: str, models_dir: str, o
     for family in FAMILIES:
         regress.save_model(regress.load_model(f"{models_dir}/{family}"), f"{out}/{family}")
     scored = score_rows(holdout_population(spark, data_dir), models_dir)
-    scored = score_rows(scored.withColumnsRenamed({f"prediction_{f}": f"first_{f}" for f in FAMILIES}), out)
+    scored = _predicted(scored.withColumnsRenamed({f"prediction_{f}": f"first_{f}" for f in FAMILIES}), out)
     differs = F.array(*[F.struct(F.lit(f).alias("model"),
                                  (~F.col(f"first_{f}").eqNullSafe(F.col(f"prediction_{f}"))).alias("differs"))
                         for f in FAMILIES])
